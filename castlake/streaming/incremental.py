@@ -24,18 +24,15 @@ from pyspark.sql import functions as F
 from castlake.operators import silver
 from castlake.operators.expectations import apply_rules
 from castlake.sources.schemas import PLAYBACK_EVENTS
+from castlake.sources.workspace import path_exists
 
 _CANDIDATE_DATE = "event_date"
 
 
 def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except (AnalysisException, Py4JJavaError):
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(schema).parquet(path)
 
 
 def merge_batch(batch: DataFrame, candidates_path: str, staging_root: str) -> None:
