@@ -68,9 +68,10 @@ AB_ELEMENTS_CTE = """
 ab AS (
   SELECT * FROM episode_clips
   WHERE ab_test_group_id IS NOT NULL AND ab_test_variant_ids IS NOT NULL
-    AND json_valid(ab_test_variant_ids) AND json_type(ab_test_variant_ids) = 'ARRAY'
-    AND coalesce(list_bool_and(list_transform(json_extract(ab_test_variant_ids, '$[*]'),
-                                              lambda e: json_type(e) = 'VARCHAR')), true)
+    AND CASE WHEN json_valid(ab_test_variant_ids) AND json_type(ab_test_variant_ids) = 'ARRAY'
+             THEN coalesce(list_bool_and(list_transform(json_extract(ab_test_variant_ids, '$[*]'),
+                                                        lambda e: json_type(e) = 'VARCHAR')), true)
+             ELSE false END
 ),
 ab_el AS (
   SELECT id AS clip_id, episode_id, coalesce(ab_test_group_name, 'AB Test') AS group_name,
