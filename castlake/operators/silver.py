@@ -8,6 +8,8 @@ the dedup and then removes its key.
 Ties on ``_ingested_at`` (copies delivered in one batch) are broken by the
 greater ``_source_file`` and then by the greater delivered value of each
 column in table order, nulls last, so the result never depends on task order.
+Dedup runs on the delivered rows with the cleaned key as partition
+expressions; cleaning is applied to the surviving rows only.
 
 Dedup is ``row_number() == 1`` over the key: Spark plans it with a partial
 group limit before the shuffle, so a key delivered many times (even a third of
@@ -86,11 +88,6 @@ AD_OPPORTUNITY_RULES = [
 ]
 
 
-def _delivered(columns: list[str]) -> Column:
-    """The row as delivered, kept for tie-breaking after cleaning."""
-    return F.struct(*[F.col(c) for c in columns]).alias("_delivered")
-
-
 def _event_time(df: DataFrame) -> DataFrame:
     return df.withColumn("event_timestamp", F.col("timestamp")).withColumn(
         "event_date", F.to_date("timestamp")
@@ -99,15 +96,13 @@ def _event_time(df: DataFrame) -> DataFrame:
 
 def clamp_watch_time(c: Column) -> Column:
     """Clamp to [0, one day]; a missing watch time counts as the full day."""
-    capped = F.least(F.coalesce(c, F.lit(MAX_WATCH_MS).cast("bigint")), F.lit(MAX_WATCH_MS).cast("bigint"))
-    return F.greatest(F.lit(0).cast("bigint"), capped)
+    cap = F.lit(MAX_WATCH_MS).cast("bigint")
+    return F.greatest(F.lit(0).cast("bigint"), F.least(F.coalesce(c, cap), cap))
 
 
-def clean_playback(bronze: DataFrame) -> DataFrame:
-    """Typed, trimmed and case-normalised playback rows (before dedup)."""
-    df = bronze.withColumn("_delivered", _delivered(PLAYBACK_DELIVERED))
-    df = _event_time(df)
-    return df.withColumns(
+def clean_playback(df: DataFrame) -> DataFrame:
+    """Trimmed and case-normalised playback rows with event time columns."""
+    return _event_time(df).withColumns(
         {
             "show_id": F.trim("show_id"),
             "video_id": F.trim("video_id"),
@@ -121,49 +116,71 @@ def clean_playback(bronze: DataFrame) -> DataFrame:
     )
 
 
-def clean_ad_events(bronze: DataFrame) -> DataFrame:
+def clean_ad_events(df: DataFrame) -> DataFrame:
     """Ad beacons with event type and country normalised; ids as delivered."""
-    df = bronze.withColumn("_delivered", _delivered(AD_EVENT_DELIVERED))
-    df = _event_time(df)
-    return df.withColumns(
-        {
-            "event_type": F.lower(F.trim("event_type")),
-            "country": F.upper(F.trim("country")),
-        }
+    return _event_time(df).withColumns(
+        {"event_type": F.lower(F.trim("event_type")), "country": F.upper(F.trim("country"))}
     )
 
 
-def clean_ad_opportunities(bronze: DataFrame) -> DataFrame:
+def clean_ad_opportunities(df: DataFrame) -> DataFrame:
     """Ad-slot summaries with the country normalised; ids as delivered."""
-    df = bronze.withColumn("_delivered", _delivered(AD_OPPORTUNITY_DELIVERED))
-    df = _event_time(df)
-    return df.withColumn("country", F.upper(F.trim("country")))
+    return _event_time(df).withColumn("country", F.upper(F.trim("country")))
+
+
+# Dedup keys as expressions over the delivered columns: the cleaned key values.
+def _playback_key() -> list[Column]:
+    return [F.trim("user_id_hash"), F.trim("video_id"), F.col("timestamp")]
+
+
+def _ad_event_key() -> list[Column]:
+    return [F.col("ad_id"), F.col("video_id"), F.lower(F.trim("event_type")), F.col("timestamp")]
+
+
+def _ad_opportunity_key() -> list[Column]:
+    return [F.col("show_id"), F.col("video_id"), F.col("timestamp")]
 
 
 def latest_order(delivered: list[str]) -> list[Column]:
-    """Latest ingestion first, then the deterministic tie-break."""
+    """Latest ingestion first, then the deterministic tie-break on delivered values."""
     order = [F.col("_ingested_at").desc_nulls_last(), F.col("_source_file").desc_nulls_last()]
-    order += [F.col(f"_delivered.{c}").desc_nulls_last() for c in delivered]
-    return order
+    return order + [F.col(c).desc_nulls_last() for c in delivered]
+
 
+def latest_wins(delivered_rows: DataFrame, key: list[Column], delivered: list[str]) -> DataFrame:
+    """One delivered row per ``key`` (nulls group together): the latest one.
 
-def latest_wins(df: DataFrame, key: list[str], delivered: list[str]) -> DataFrame:
-    """One row per ``key`` (nulls group together): the latest delivered one."""
+    Runs on the rows as delivered, before cleaning: the sort carries each
+    column once and only the surviving rows are cleaned.
+    """
     w = Window.partitionBy(*key).orderBy(*latest_order(delivered))
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    return delivered_rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def playback_winners(bronze: DataFrame) -> DataFrame:
+    """The delivered playback row that wins each key (before cleaning and rules)."""
+    return latest_wins(bronze, _playback_key(), PLAYBACK_DELIVERED)
+
+
+def ad_event_winners(bronze: DataFrame) -> DataFrame:
+    return latest_wins(bronze, _ad_event_key(), AD_EVENT_DELIVERED)
+
+
+def ad_opportunity_winners(bronze: DataFrame) -> DataFrame:
+    return latest_wins(bronze, _ad_opportunity_key(), AD_OPPORTUNITY_DELIVERED)
 
 
 def playback_candidates(bronze: DataFrame) -> DataFrame:
     """Cleaned, deduplicated playback rows before the drop rules run."""
-    return latest_wins(clean_playback(bronze), PLAYBACK_KEY, PLAYBACK_DELIVERED)
+    return clean_playback(playback_winners(bronze))
 
 
 def ad_event_candidates(bronze: DataFrame) -> DataFrame:
-    return latest_wins(clean_ad_events(bronze), AD_EVENT_KEY, AD_EVENT_DELIVERED)
+    return clean_ad_events(ad_event_winners(bronze))
 
 
 def ad_opportunity_candidates(bronze: DataFrame) -> DataFrame:
-    return latest_wins(clean_ad_opportunities(bronze), AD_OPPORTUNITY_KEY, AD_OPPORTUNITY_DELIVERED)
+    return clean_ad_opportunities(ad_opportunity_winners(bronze))
 
 
 def silver_playback(bronze: DataFrame) -> DataFrame:

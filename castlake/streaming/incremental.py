@@ -3,9 +3,10 @@
 Instead of rebuilding silver from all history, each micro-batch of new bronze
 rows is merged into a stored table of per-key winners ("candidates"): the
 winners of the batch and the stored winners of the same keys compete under
-the same order as the full rebuild.  Candidates keep the delivered values and
-lineage needed for tie-breaks; silver is the candidates that pass the drop
-rules, so a newer failing row still removes its key.
+the same order as the full rebuild.  Candidates are the winning rows as
+delivered (with lineage), which is what tie-breaks compare; silver is the
+cleaned candidates that pass the drop rules, so a newer failing row still
+removes its key.
 
 The candidates table is partitioned by event_date, and a key always lives in
 the partition of its own event date, so a batch rewrites only the dates it
@@ -38,7 +39,7 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
 def merge_batch(batch: DataFrame, candidates_path: str, staging_root: str) -> None:
     """Merge one batch of bronze playback rows into the candidates table."""
     spark = batch.sparkSession
-    fresh = silver.playback_candidates(batch)
+    fresh = silver.playback_winners(batch).withColumn(_CANDIDATE_DATE, F.to_date("timestamp"))
     stored = _stored(spark, candidates_path, fresh.schema)
     if stored is not None:
         # The dates a batch touches are few (bounded by the days of history),
@@ -49,7 +50,7 @@ def merge_batch(batch: DataFrame, candidates_path: str, staging_root: str) -> No
         if len(known) < len(dates):
             wanted = wanted | F.col(_CANDIDATE_DATE).isNull()
         previous = stored.filter(wanted).select(*fresh.columns)
-        merged = silver.latest_wins(fresh.unionByName(previous), silver.PLAYBACK_KEY, silver.PLAYBACK_DELIVERED)
+        merged = silver.playback_winners(fresh.unionByName(previous))
     else:
         merged = fresh
     staged = f"{staging_root}/{uuid.uuid4().hex}"
@@ -79,8 +80,9 @@ def run_incremental(stream: DataFrame, candidates_path: str, staging_root: str,
 
 
 def silver_from_candidates(candidates: DataFrame) -> DataFrame:
-    """Silver playback as read from the merged candidates table."""
-    return apply_rules(candidates, silver.PLAYBACK_RULES).select(*silver.SILVER_PLAYBACK_COLUMNS)
+    """Silver playback from the merged table of winning delivered rows."""
+    cleaned = silver.clean_playback(candidates.drop(_CANDIDATE_DATE))
+    return apply_rules(cleaned, silver.PLAYBACK_RULES).select(*silver.SILVER_PLAYBACK_COLUMNS)
 
 
 def land_by_ingestion_day(bronze: DataFrame, path: str) -> None:
