@@ -41,3 +41,8 @@ def clock_label(seconds: Column) -> Column:
 def sanitize_file_name(c: Column, max_len: int = 100) -> Column:
     """Replace characters outside [a-zA-Z0-9._-] by '_' and keep the first ``max_len``."""
     return F.substring(F.regexp_replace(c, r"[^a-zA-Z0-9._\-]", "_"), 1, max_len)
+
+
+def title_from_file_name(c: Column) -> Column:
+    """A display title from a file name: extension dropped, '-' and '_' become spaces."""
+    return F.regexp_replace(F.regexp_replace(c, r"\.[^.]*$", ""), r"[-_]", " ")

@@ -322,3 +322,17 @@ def api_projection_clips(clips: DataFrame) -> DataFrame:
         F.col("ab_test_variant_ids").alias("abTestVariantIds"),
         F.col("ab_test_group_name").alias("abTestGroupName"),
     )
+
+
+# Field names the application uses for each catalog table (snake_case -> camelCase).
+API_FIELDS = {
+    "assets": {"file_path": "filePath", "content_type": "contentType", "created_at": "createdAt"},
+    "episodes": {"video_path": "videoPath", "thumbnail_path": "thumbnailPath", "published_at": "publishedAt",
+                 "created_at": "createdAt", "updated_at": "updatedAt"},
+}
+
+
+def api_projection(df: DataFrame, table: str) -> DataFrame:
+    """Rows of ``table`` in the application's field names (other columns keep theirs)."""
+    names = API_FIELDS[table]
+    return df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])

@@ -77,14 +77,19 @@ EPISODE_CLEARABLE = ["thumbnail_path", "published_at"]
 EPISODE_KEEP_ON_NULL = ["title", "video_path", "duration"]
 
 
-def apply_patch(episodes: DataFrame, patches: DataFrame, now: dt.datetime) -> DataFrame:
-    """Apply partial updates to episodes.
+def apply_patch(episodes: DataFrame, patches: DataFrame, now: dt.datetime,
+                clearable: list[str] | None = None, keep_on_null: list[str] | None = None) -> DataFrame:
+    """Apply partial updates to a table keyed by ``id`` (episodes by default).
 
     ``patches``: id, and per field ``f`` a value column ``f`` and a boolean
     ``set_f`` telling whether the field is present in the patch.  Missing
-    columns mean the field is absent from every patch.
+    columns mean the field is absent from every patch.  ``clearable`` fields
+    take a present null; ``keep_on_null`` fields ignore it.  ``updated_at``
+    is stamped on patched rows when the table has it.
     """
-    fields = EPISODE_CLEARABLE + EPISODE_KEEP_ON_NULL
+    clearable = EPISODE_CLEARABLE if clearable is None else clearable
+    keep_on_null = EPISODE_KEEP_ON_NULL if keep_on_null is None else keep_on_null
+    fields = clearable + keep_on_null
     p = patches.select(
         F.col("id").alias("_pid"),
         *[(F.col(f) if f in patches.columns else F.lit(None)).alias(f"_v_{f}") for f in fields],
@@ -94,9 +99,9 @@ def apply_patch(episodes: DataFrame, patches: DataFrame, now: dt.datetime) -> Da
     j = episodes.join(p, episodes["id"] == p["_pid"], "left")
     cols = []
     for f in episodes.columns:
-        if f in EPISODE_CLEARABLE:
+        if f in clearable:
             cols.append(F.when(F.col(f"_s_{f}"), F.col(f"_v_{f}").cast(episodes.schema[f].dataType)).otherwise(F.col(f)).alias(f))
-        elif f in EPISODE_KEEP_ON_NULL:
+        elif f in keep_on_null:
             cols.append(F.when(F.col(f"_s_{f}") & F.col(f"_v_{f}").isNotNull(),
                                F.col(f"_v_{f}").cast(episodes.schema[f].dataType)).otherwise(F.col(f)).alias(f))
         elif f == "updated_at":
@@ -189,3 +194,19 @@ def purge_by_prefix(tables: dict[str, DataFrame], prefix: str) -> tuple[dict[str
         )
         report = row if report is None else report.unionByName(row)
     return after, report
+
+
+def set_column(table: DataFrame, changes: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Set ``column`` of the rows in ``changes`` (id, value); returns (changed rows, new table).
+
+    A row counts as changed only when its value actually differs.
+    """
+    c = changes.select(F.col("id").alias("_cid"), F.col("value").alias("_new"))
+    j = table.join(c, table["id"] == c["_cid"], "left")
+    hit = F.col("_cid").isNotNull()
+    differs = hit & ~F.col(column).eqNullSafe(F.col("_new").cast(table.schema[column].dataType))
+    changed = j.filter(differs).select("id", F.col(column).alias("old_value"),
+                                       F.col("_new").cast(table.schema[column].dataType).alias("new_value"))
+    new_table = j.withColumn(column, F.when(hit, F.col("_new").cast(table.schema[column].dataType))
+                             .otherwise(F.col(column))).drop("_cid", "_new")
+    return changed, new_table

@@ -135,3 +135,13 @@ def purge_by_prefix(spark: SparkSession, root: str, prefix: str = SEED_PREFIX) -
     after, report = catalog_changes.purge_by_prefix({n: getattr(t, n) for n in names}, prefix)
     publish_tables(spark, "purge_by_prefix", after)
     return report
+
+
+def api_projection_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Assets in the application's field names."""
+    return catalog.api_projection(Tables(spark, root).assets, "assets")
+
+
+def api_projection_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes in the application's field names."""
+    return catalog.api_projection(Tables(spark, root).episodes, "episodes")

@@ -236,3 +236,12 @@ def _purge(table: str) -> str:
 PURGE_BY_PREFIX_SQL = " UNION ALL ".join(
     _purge(t) for t in ["assets", "episodes", "episode_clips", "ad_sets", "ad_set_ads", "ab_test_group_sets"]
 )
+
+API_PROJECTION_ASSETS_SQL = """
+SELECT id, name, file_path AS filePath, type, content_type AS contentType, duration, folder, created_at AS createdAt
+FROM assets"""
+
+API_PROJECTION_EPISODES_SQL = """
+SELECT id, title, video_path AS videoPath, duration, thumbnail_path AS thumbnailPath, published_at AS publishedAt,
+       created_at AS createdAt, updated_at AS updatedAt
+FROM episodes"""

@@ -25,6 +25,8 @@ CASES = [
     (catalog.ad_set_duration, catalog_sql.AD_SET_DURATION_SQL),
     (catalog.group_variant_count, catalog_sql.GROUP_VARIANT_COUNT_SQL),
     (catalog.api_projection_clips, catalog_sql.API_PROJECTION_CLIPS_SQL),
+    (catalog.api_projection_assets, catalog_sql.API_PROJECTION_ASSETS_SQL),
+    (catalog.api_projection_episodes, catalog_sql.API_PROJECTION_EPISODES_SQL),
     (catalog.check_domains, catalog_sql.CHECK_DOMAINS_SQL),
     (catalog.check_unique, catalog_sql.CHECK_UNIQUE_SQL),
     (catalog.check_references, catalog_sql.CHECK_REFERENCES_SQL),
