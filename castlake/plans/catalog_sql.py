@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs, used by the tests."""
+"""Independent SQL statements (DuckDB dialect) for the catalog jobs, used by the tests."""
 
 LIST_ASSETS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id) AS INTEGER) AS position,

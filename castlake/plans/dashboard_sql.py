@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard jobs, used by the tests."""
+"""Independent SQL statements (DuckDB dialect) for the dashboard jobs, used by the tests."""
 
 from castlake.plans.pipeline_sql import (
     AD_DELIVERY_FUNNEL_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingestion, landing, export and refresh jobs."""
+"""Independent SQL statements (DuckDB dialect) for the ingestion, landing, export and refresh jobs."""
 
 from castlake.plans import pipeline_sql as p
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the pipeline jobs, used by the tests.
+"""Independent SQL statements (DuckDB dialect) for the pipeline jobs, used by the tests.
 
 Each constant states what one job returns, written independently of the
 DataFrame code, over views named after the input tables.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the timeline and A/B jobs, used by the tests."""
+"""Independent SQL statements (DuckDB dialect) for the timeline and A/B jobs, used by the tests."""
 
 from castlake.plans.catalog_sql import AB_ELEMENTS_CTE
 from castlake.plans.pipeline_sql import AD_EVENT_CANDIDATES_CTE
