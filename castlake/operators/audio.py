@@ -9,12 +9,11 @@ range join.  Windows are then placed on each episode's timeline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from castlake.operators.timeline import clip_at_time
-from castlake.operators.timeline_edits import INSERTED_CLIP, split_clips
 
 SAMPLE_RATE = 8  # samples per second of the decoded envelope
 WINDOW_SAMPLES = 4  # 0.5 s windows
@@ -222,13 +221,8 @@ def _multi_cut(clips: DataFrame, cuts: DataFrame, created_at) -> DataFrame:
     return _finish(_renumber(rows, ["_rank", "_sub"]), created_at)
 
 
-def single_ad(ad_col) -> "F.Column":
+def single_ad(ad_col: Column) -> Column:
     """An ``inserted`` list holding one plain ad."""
     return F.array(F.struct(ad_col.alias("asset_id"), *[F.lit(None).cast("string").alias(c) for c in
                                                         ["ab_test_group_id", "ab_test_variant_ids", "ab_test_group_name"]]))
 
-
-__all__ = [
-    "ad_queue", "ad_zones", "window_power", "audio_energy", "quiet_spots", "nearest_valid_split",
-    "auto_insert_ads", "single_ad", "split_clips", "INSERTED_CLIP",
-]

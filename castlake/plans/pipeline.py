@@ -10,13 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from castlake.operators import gold, silver
 from castlake.operators.expectations import observe_rules, rule_report
 from castlake.sources.sinks import write_table
 from castlake.sources.tables import read_table
-from castlake.sources.workspace import run_dir
+from castlake.sources.workspace import ensure_checkpoint_dir, run_dir
 
 RELATIVE_AS_OF = dt.date(2026, 8, 3)
 
@@ -33,6 +32,16 @@ def _silver_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_ad_opportunities(read_table(spark, root, "ad_opportunities"))
 
 
+def _materialized_user_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (user, episode) pairs, checkpointed to the shared folder.
+
+    The overlap reads them on both sides of a self-join (and once more for
+    per-episode totals); storing them once keeps the dedup from running per side.
+    """
+    ensure_checkpoint_dir(spark)
+    return silver.user_episodes(_silver_playback(spark, root)).checkpoint(eager=True)
+
+
 def _publish(candidates: DataFrame, rules, columns, name: str, key: list[str]) -> tuple[DataFrame, dict]:
     """Validate, write and read back one silver table; returns it with the rule counts."""
     spark = candidates.sparkSession
@@ -93,7 +102,7 @@ def expectation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_episode_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return gold.episode_overlap(silver.user_episodes(_silver_playback(spark, root)))
+    return gold.episode_overlap(_materialized_user_episodes(spark, root))
 
 
 def gold_listener_retention_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +147,7 @@ def bench_daily_multi_metric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bench_episode_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return gold.episode_pairs(silver.user_episodes(_silver_playback(spark, root)))
+    return gold.episode_pairs(_materialized_user_episodes(spark, root))
 
 
 def bench_dedup_count(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from castlake.operators import silver
 from castlake.operators.expectations import apply_rules
-from castlake.sources.schemas import PLAYBACK_EVENTS
 from castlake.sources.workspace import path_exists
 
 _CANDIDATE_DATE = "event_date"
@@ -95,5 +94,3 @@ def land_by_ingestion_day(bronze: DataFrame, path: str) -> None:
         .parquet(path)
     )
 
-
-INGEST_SCHEMA = PLAYBACK_EVENTS
