@@ -65,3 +65,12 @@ def rule_report(df: DataFrame, rules: list[Rule], table_name: str) -> DataFrame:
         F.col("checked").cast("bigint").alias("checked"),
         "r.failed",
     )
+
+
+def observed_report(metrics: dict, rules: list[Rule], table_name: str) -> list[tuple]:
+    """Rows (table_name, rule, action, checked, failed) from an observation's metrics."""
+    checked = int(metrics.get("checked") or 0)
+    return [(table_name, r.name, r.action, checked, int(metrics.get(r.name) or 0)) for r in rules]
+
+
+REPORT_SCHEMA = "table_name string, rule string, action string, checked bigint, failed bigint"

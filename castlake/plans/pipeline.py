@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.operators import gold, silver
-from castlake.operators.expectations import observe_rules, rule_report
+from castlake.operators.expectations import REPORT_SCHEMA, observe_rules, observed_report, rule_report
 from castlake.sources.sinks import write_table
 from castlake.sources.tables import read_table
 from castlake.sources.workspace import ensure_checkpoint_dir, run_dir
@@ -42,39 +42,45 @@ def _materialized_user_episodes(spark: SparkSession, root: str) -> DataFrame:
     return silver.user_episodes(_silver_playback(spark, root)).checkpoint(eager=True)
 
 
-def _publish(candidates: DataFrame, rules, columns, name: str, key: list[str]) -> tuple[DataFrame, dict]:
-    """Validate, write and read back one silver table; returns it with the rule counts."""
+def publish_silver(candidates: DataFrame, rules, columns, name: str, key: list[str], path: str) -> DataFrame:
+    """Validate and write one silver table, with its rule counts next to it.
+
+    The counts are observed while the table is written (no second pass) and
+    stored as ``<path>_expectations``: the pipeline metrics of this build.
+    """
     spark = candidates.sparkSession
     observed, obs = observe_rules(candidates, rules, name)
     kept = silver.apply_rules(observed, rules).select(*columns)
-    path = f"{run_dir(spark, 'silver')}/{name}"
     write_table(kept, path, partition_by="event_date", cluster_by=key)
-    table = spark.read.parquet(path).select(*columns)
-    return table, obs.get
+    report = spark.createDataFrame(observed_report(obs.get, rules, name), REPORT_SCHEMA)
+    report.coalesce(1).write.mode("overwrite").parquet(f"{path}_expectations")
+    return spark.read.parquet(path).select(*columns)
+
+
+def _publish(candidates: DataFrame, rules, columns, name: str, key: list[str]) -> DataFrame:
+    spark = candidates.sparkSession
+    return publish_silver(candidates, rules, columns, name, key, f"{run_dir(spark, 'silver')}/{name}")
 
 
 def build_silver_playback(spark: SparkSession, root: str) -> DataFrame:
     """Write silver playback (clean, dedup latest-wins, validate) and return it."""
     candidates = silver.playback_candidates(read_table(spark, root, "playback_events"))
-    table, _ = _publish(candidates, silver.PLAYBACK_RULES, silver.SILVER_PLAYBACK_COLUMNS,
-                        "playback_events", silver.PLAYBACK_KEY)
-    return table
+    return _publish(candidates, silver.PLAYBACK_RULES, silver.SILVER_PLAYBACK_COLUMNS,
+                    "playback_events", silver.PLAYBACK_KEY)
 
 
 def build_silver_ad_events(spark: SparkSession, root: str) -> DataFrame:
     """Write silver ad events and return it."""
     candidates = silver.ad_event_candidates(read_table(spark, root, "ad_events"))
-    table, _ = _publish(candidates, silver.AD_EVENT_RULES, silver.SILVER_AD_EVENT_COLUMNS,
-                        "ad_events", silver.AD_EVENT_KEY)
-    return table
+    return _publish(candidates, silver.AD_EVENT_RULES, silver.SILVER_AD_EVENT_COLUMNS,
+                    "ad_events", silver.AD_EVENT_KEY)
 
 
 def build_silver_ad_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Write silver ad opportunities and return it."""
     candidates = silver.ad_opportunity_candidates(read_table(spark, root, "ad_opportunities"))
-    table, _ = _publish(candidates, silver.AD_OPPORTUNITY_RULES, silver.SILVER_AD_OPPORTUNITY_COLUMNS,
-                        "ad_opportunities", silver.AD_OPPORTUNITY_KEY)
-    return table
+    return _publish(candidates, silver.AD_OPPORTUNITY_RULES, silver.SILVER_AD_OPPORTUNITY_COLUMNS,
+                    "ad_opportunities", silver.AD_OPPORTUNITY_KEY)
 
 
 def build_user_episodes(spark: SparkSession, root: str) -> DataFrame:
