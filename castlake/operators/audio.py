@@ -159,8 +159,9 @@ def auto_insert_ads(clips: DataFrame, content: DataFrame, spots: DataFrame, crea
 
     Spots are applied latest first, so each cut leaves earlier times where
     they were; a spot is used when it lies more than 0.1 s inside a content
-    clip and more than 0.1 s before the next accepted cut in that clip.
-    All cuts of a clip are applied in one pass.
+    clip and more than 0.1 s before the last cut already made in that clip.
+    The spots of one clip (at most one per zone) are folded in that order,
+    and all cuts of a clip are applied in one pass.
     """
     no_ads = clips.filter(~F.coalesce(F.col("clip_type") == "ad", F.lit(False)))
     renumbered = no_ads.withColumn(
@@ -176,14 +177,26 @@ def auto_insert_ads(clips: DataFrame, content: DataFrame, spots: DataFrame, crea
     first_clip = hits.groupBy("episode_id", "zone_index", "time").agg(F.min(F.struct("start", "clip_id")).alias("_c"))
     hits = hits.join(first_clip.select("episode_id", "zone_index", F.col("_c.clip_id").alias("clip_id")),
                      ["episode_id", "zone_index", "clip_id"], "left_semi")
-    later = Window.partitionBy("clip_id").orderBy(F.col("time").desc())
-    hits = hits.withColumn("_next", F.lag("time").over(later)).filter(
-        F.col("_next").isNull() | (F.col("time") < F.col("_next") - EDGE_MARGIN)
-    )
-    cuts = hits.select("clip_id", "time", (F.col("time") - F.col("start") + F.col("start_offset")).alias("offset"),
-                       "ad_asset_id")
-    # Cut a clip at several offsets: split at the earliest, the rest fall into the tail pieces.
-    ordered = cuts.groupBy("clip_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ad_asset_id"))).alias("_cuts"))
+    spots_of_clip = hits.groupBy("clip_id", "start", "start_offset").agg(
+        F.sort_array(F.collect_list(F.struct("time", "ad_asset_id")), asc=False).alias("_desc")
+    )
+    # Latest first: a spot is used when it lies more than 0.1 s before the
+    # last cut made in the same clip (the head piece then ends at that cut).
+    seed = F.struct(F.lit(None).cast("double").alias("last"),
+                    F.array().cast("array<struct<time:double,ad_asset_id:string>>").alias("kept"))
+    chosen = F.aggregate(
+        "_desc", seed,
+        lambda acc, x: F.when(
+            acc["last"].isNull() | (x["time"] < acc["last"] - EDGE_MARGIN),
+            F.struct(x["time"].alias("last"), F.concat(acc["kept"], F.array(x)).alias("kept")),
+        ).otherwise(acc),
+    )["kept"]
+    ordered = spots_of_clip.select(
+        "clip_id",
+        F.array_sort(F.transform(chosen, lambda x: F.struct(
+            (x["time"] - F.col("start") + F.col("start_offset")).alias("offset"), x["ad_asset_id"].alias("ad_asset_id")
+        ))).alias("_cuts"),
+    )
     return _multi_cut(renumbered, ordered, created_at)
 
 

@@ -69,3 +69,48 @@ def test_auto_insert_keeps_content_contiguous(spark):
                 current[1] = r.end_offset
         if current is not None:
             assert current[1] == current[0].end_offset
+
+
+def _sequential_insert(clips, durations, spots):
+    """The defining procedure: strip ads, then cut at each spot, latest first, in the current timeline."""
+    out = {}
+    for ep, rows in clips.items():
+        timeline = [dict(r, source=r["id"]) for r in sorted(rows, key=lambda r: (r["order_index"], r["id"]))
+                    if r["clip_type"] != "ad"]
+        for spot in sorted(spots.get(ep, []), key=lambda s: -s["time"]):
+            start = 0.0
+            for i, c in enumerate(timeline):
+                if c["asset_id"] not in durations:
+                    continue
+                end = c["end_offset"] if c["end_offset"] >= 0 else durations[c["asset_id"]]
+                dur = max(end - c["start_offset"], 0.0)
+                if c["clip_type"] == "content" and start + 0.1 < spot["time"] < start + dur - 0.1:
+                    cut = spot["time"] - start + c["start_offset"]
+                    head = dict(c, end_offset=cut)
+                    ad = dict(clip_type="ad", asset_id=spot["ad_asset_id"], start_offset=0.0, end_offset=-1.0, source=None)
+                    tail = dict(c, start_offset=cut, source=None)
+                    timeline[i:i + 1] = [head, ad, tail]
+                    break
+                start += dur
+        out[ep] = [(r["source"], r["clip_type"], r["asset_id"], round(r["start_offset"], 6), round(r["end_offset"], 6))
+                   for r in timeline]
+    return out
+
+
+def test_auto_insert_equals_sequential_procedure(spark):
+    t, content, queue, zones, energy = _setup(spark)
+    spots = audio.quiet_spots(content, energy, zones, queue)
+    got = {}
+    for r in audio.auto_insert_ads(t.episode_clips, content, spots, dt.datetime(2026, 1, 1)).collect():
+        got.setdefault(r.episode_id, []).append((r.position, (r.source_clip_id, r.clip_type, r.asset_id,
+                                                              round(r.start_offset, 6), round(r.end_offset, 6))))
+    clips = {}
+    for r in t.episode_clips.collect():
+        clips.setdefault(r.episode_id, []).append(r.asDict())
+    durations = {r.id: r.duration for r in t.assets.collect()}
+    by_ep = {}
+    for s in spots.collect():
+        by_ep.setdefault(s.episode_id, []).append(s.asDict())
+    expected = _sequential_insert(clips, durations, by_ep)
+    for ep, rows in expected.items():
+        assert [x for _, x in sorted(got.get(ep, []))] == rows, ep
