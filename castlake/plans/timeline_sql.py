@@ -197,3 +197,80 @@ LIST_PUBLISHED_AB_TESTS_SQL = f"""WITH published AS ({PUBLISH_AB_TESTS_SQL})
 SELECT clip_id, episode_id, ab_test_group_name, clip_timestamp,
        coalesce(from_json(variant_names, '["VARCHAR"]'), []) AS variant_names
 FROM published"""
+
+MERGE_ADJACENT_SIBLINGS_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN clip_type = 'content' AND lag(clip_type) OVER w = 'content'
+                      AND asset_id = lag(asset_id) OVER w AND lag(end_offset) OVER w = start_offset
+                 THEN 0 ELSE 1 END AS starts_run
+  FROM episode_clips WINDOW w AS (PARTITION BY episode_id ORDER BY order_index, id)
+),
+r AS (SELECT *, sum(starts_run) OVER (PARTITION BY episode_id ORDER BY order_index, id) AS run FROM o),
+runs AS (SELECT episode_id, run, arg_max(end_offset, (order_index, id)) AS run_end FROM r GROUP BY 1, 2)
+SELECT r.id, r.episode_id,
+       CAST(row_number() OVER (PARTITION BY r.episode_id ORDER BY r.order_index, r.id) AS INTEGER) AS position,
+       r.start_offset, runs.run_end AS end_offset
+FROM r JOIN runs USING (episode_id, run) WHERE r.starts_run = 1"""
+
+MERGE_RECORDS_SQL = """
+WITH o AS (
+  SELECT *, CASE WHEN clip_type = 'content' AND lag(clip_type) OVER w = 'content'
+                      AND asset_id = lag(asset_id) OVER w AND lag(end_offset) OVER w = start_offset
+                 THEN 0 ELSE 1 END AS starts_run
+  FROM episode_clips WINDOW w AS (PARTITION BY episode_id ORDER BY order_index, id)
+),
+r AS (SELECT *, sum(starts_run) OVER (PARTITION BY episode_id ORDER BY order_index, id) AS run FROM o),
+heads AS (SELECT episode_id, run, id AS kept_id FROM r WHERE starts_run = 1)
+SELECT r.episode_id, h.kept_id, r.id AS deleted_id, r.end_offset AS new_end_offset, r.start_offset AS split_offset
+FROM r JOIN heads h USING (episode_id, run) WHERE r.starts_run = 0"""
+
+QUIET_SPOTS_SQL = f"""WITH {PACKED_CTE}, {CONTENT_PACKED_CTE},
+totals AS (SELECT episode_id, arg_max(start + dur, position) AS t FROM content GROUP BY 1),
+existing AS (SELECT episode_id, asset_id,
+                    row_number() OVER (PARTITION BY episode_id ORDER BY position) - 1 AS zone_index
+             FROM packed WHERE clip_type = 'ad'),
+queue_n AS (SELECT episode_id, count(*) FILTER (WHERE clip_type = 'ad') + 1 AS n FROM packed GROUP BY 1),
+queue AS (
+  SELECT episode_id, zone_index, asset_id AS ad_asset_id FROM existing
+  UNION ALL SELECT episode_id, n - 1, (SELECT min(id) FROM assets WHERE content_type = 'ad') FROM queue_n
+),
+zones AS (
+  SELECT t.episode_id, i AS zone_index, t.t * (2 * i + 1) / (2 * q.n + 1) AS zs, t.t * (2 * i + 2) / (2 * q.n + 1) AS ze
+  FROM totals t JOIN queue_n q USING (episode_id), range(0, 10000) r(i) WHERE t.t >= 1 AND i < q.n
+),
+samples AS (SELECT DISTINCT asset_id, sample_idx, amplitude FROM audio_samples),
+lengths AS (SELECT asset_id, max(sample_idx) + 1 AS n FROM samples GROUP BY 1),
+bounds AS (
+  SELECT c.episode_id, c.id AS clip_id, c.asset_id, c.start, c.start_offset,
+         CAST(floor(8 * c.start_offset) AS BIGINT) AS a,
+         least(CAST(floor(8 * CASE WHEN c.end_offset >= 0 THEN c.end_offset ELSE l.n / 8.0 END) AS BIGINT), l.n) AS b
+  FROM content c JOIN lengths l USING (asset_id) WHERE c.clip_type = 'content'
+),
+windows AS (SELECT b.*, s FROM bounds b, LATERAL (SELECT unnest(range(b.a, b.b - 3, 2)) AS s)),
+energy AS (
+  SELECT w.episode_id, w.start + w.s / 8.0 - w.start_offset AS vt,
+         sqrt(coalesce(sum(x.amplitude * x.amplitude), 0) / 4.0) AS energy
+  FROM windows w LEFT JOIN samples x ON x.asset_id = w.asset_id AND x.sample_idx BETWEEN w.s AND w.s + 3
+  GROUP BY w.episode_id, w.clip_id, w.s, w.start, w.start_offset
+),
+cands AS (
+  SELECT e.episode_id, z.zone_index, e.vt, e.energy FROM energy e
+  JOIN zones z ON z.episode_id = e.episode_id AND e.vt BETWEEN z.zs AND z.ze
+),
+located AS (
+  SELECT c.*, coalesce(
+           (SELECT arg_min(struct_pack(clip_type := k.clip_type, start := k.start, dur := k.dur), k.position)
+            FROM content k WHERE k.episode_id = c.episode_id AND k.start <= c.vt AND c.vt < k.start + greatest(k.dur, 0.001)),
+           (SELECT arg_max(struct_pack(clip_type := k.clip_type, start := k.start, dur := k.dur), k.position)
+            FROM content k WHERE k.episode_id = c.episode_id)) AS clip
+  FROM cands c
+),
+valid AS (
+  SELECT * FROM located
+  WHERE clip.clip_type = 'content' AND c_off(vt, clip.start) > 0.1 AND c_off(vt, clip.start) < clip.dur - 0.1
+)
+SELECT DISTINCT ON (v.episode_id, v.zone_index) v.episode_id, CAST(v.zone_index AS INTEGER) AS zone_index,
+       v.vt AS time, v.energy, q.ad_asset_id
+FROM valid v LEFT JOIN queue q ON q.episode_id = v.episode_id AND q.zone_index = v.zone_index
+ORDER BY v.episode_id, v.zone_index, v.energy, v.vt"""
+QUIET_SPOTS_SQL = QUIET_SPOTS_SQL.replace("c_off(vt, clip.start)", "(vt - clip.start)")

@@ -17,6 +17,9 @@ CASES = [
     (timeline.ad_zones, timeline_sql.AD_ZONES_SQL),
     (timeline.audio_energy, timeline_sql.AUDIO_ENERGY_SQL),
     (timeline.publish_ab_tests, timeline_sql.PUBLISH_AB_TESTS_SQL),
+    (timeline.merge_adjacent_siblings, timeline_sql.MERGE_ADJACENT_SIBLINGS_SQL),
+    (timeline.merge_records, timeline_sql.MERGE_RECORDS_SQL),
+    (timeline.quiet_spots, timeline_sql.QUIET_SPOTS_SQL),
     (abtest.ab_variant_report, timeline_sql.AB_VARIANT_REPORT_SQL),
     (abtest.ab_winner, timeline_sql.AB_WINNER_SQL),
     (abtest.ab_summary, timeline_sql.AB_SUMMARY_SQL),
