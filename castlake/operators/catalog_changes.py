@@ -24,49 +24,51 @@ def content_id(*cols: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws("\u0001", *[c.cast("string") for c in cols]), 256), 1, 21)
 
 
-def append_members(ad_sets: DataFrame, members: DataFrame, changes: DataFrame,
-                   now: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Append assets to the end of sets.
-
-    ``changes``: (ad_set_id, asset_id, idx) with idx the 0-based place in the
-    list for that set.  The i-th listed asset gets position max + 1 + i; pairs
-    already present (or listed earlier) are skipped but keep their slot.
-    Returns (inserted rows, new membership table, new ad_sets table).
+def append_members(ad_sets: DataFrame, members: DataFrame, changes: DataFrame, now: dt.datetime,
+                   parent: str = "ad_set_id", child: str = "asset_id") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Append members to the end of their parents' ordered lists.
+
+    Works for any ordered membership table (id, parent, child, position):
+    ad set members by default, or A/B group sets / marker ads with other
+    ``parent`` and ``child`` names.  ``changes``: (parent, child, idx) with
+    idx the 0-based place in the list for that parent.  The i-th listed child
+    gets position max + 1 + i; pairs already present (or listed earlier) are
+    skipped but keep their slot; parents missing from ``ad_sets`` are ignored.
+    Returns (inserted rows, new membership table, new parent table).
     """
-    known = changes.join(ad_sets.select(F.col("id").alias("ad_set_id")), "ad_set_id", "left_semi")
-    top = members.groupBy("ad_set_id").agg(F.max("position").alias("_max"))
-    placed = known.join(top, "ad_set_id", "left").withColumn(
+    known = changes.join(ad_sets.select(F.col("id").alias(parent)), parent, "left_semi")
+    top = members.groupBy(parent).agg(F.max("position").alias("_max"))
+    placed = known.join(top, parent, "left").withColumn(
         "position", (F.coalesce(F.col("_max"), F.lit(-1)) + 1 + F.col("idx")).cast("int")
     )
-    first = F.row_number().over(Window.partitionBy("ad_set_id", "asset_id").orderBy("idx"))
+    first = F.row_number().over(Window.partitionBy(parent, child).orderBy("idx"))
     placed = placed.withColumn("_first", first).filter(F.col("_first") == 1)
-    inserted = placed.join(members.select("ad_set_id", "asset_id"), ["ad_set_id", "asset_id"], "left_anti")
+    inserted = placed.join(members.select(parent, child), [parent, child], "left_anti")
     inserted = inserted.select(
-        content_id(F.col("ad_set_id"), F.col("asset_id"), F.col("position")).alias("id"),
-        "ad_set_id", "asset_id", "position",
+        content_id(F.col(parent), F.col(child), F.col("position")).alias("id"), parent, child, "position",
     )
     new_members = members.unionByName(inserted)
-    changed = inserted.select("ad_set_id").distinct()
-    new_sets = ad_sets.join(changed, ad_sets["id"] == changed["ad_set_id"], "left").select(
-        "id", "name", "created_at",
-        F.when(F.col("ad_set_id").isNotNull(), F.lit(now)).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+    changed = inserted.select(F.col(parent).alias("_changed")).distinct()
+    new_sets = ad_sets.join(changed, ad_sets["id"] == changed["_changed"], "left").withColumn(
+        "updated_at", F.when(F.col("_changed").isNotNull(), F.lit(now)).otherwise(F.col("updated_at"))
+    ).drop("_changed")
     return inserted, new_members, new_sets
 
 
-def replace_members(members: DataFrame, replaced_sets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Replace the member lists of ``replaced_sets`` (ad_set_id) with ``entries`` (ad_set_id, asset_id, idx).
+def replace_members(members: DataFrame, replaced_sets: DataFrame, entries: DataFrame,
+                    parent: str = "ad_set_id", child: str = "asset_id") -> DataFrame:
+    """Replace the member lists of ``replaced_sets`` (parent) with ``entries`` (parent, child, idx).
 
-    All rows of a replaced set go; its entries come in with positions 0..n-1
-    in idx order (an empty list leaves the set without members).
+    All rows of a replaced parent go; its entries come in with positions
+    0..n-1 in idx order (an empty list leaves it without members).  Works for
+    ad set members by default and for other ordered membership tables.
     """
-    kept = members.join(replaced_sets.select("ad_set_id").distinct(), "ad_set_id", "left_anti")
+    kept = members.join(replaced_sets.select(parent).distinct(), parent, "left_anti")
     ranked = entries.withColumn(
-        "position", (F.row_number().over(Window.partitionBy("ad_set_id").orderBy("idx")) - 1).cast("int")
+        "position", (F.row_number().over(Window.partitionBy(parent).orderBy("idx")) - 1).cast("int")
     )
     fresh = ranked.select(
-        content_id(F.col("ad_set_id"), F.col("asset_id"), F.col("position")).alias("id"),
-        "ad_set_id", "asset_id", "position",
+        content_id(F.col(parent), F.col(child), F.col("position")).alias("id"), parent, child, "position",
     )
     return kept.unionByName(fresh)
 

@@ -55,3 +55,13 @@ def test_title_from_file_name(spark):
     df = spark.createDataFrame([("my-demo_clip.final.mp4",), ("noext",)], "f string")
     got = [r[0] for r in df.select(title_from_file_name(F.col("f"))).collect()]
     assert got == ["my demo clip.final", "noext"]
+
+
+def test_replace_marker_ads(spark):
+    marker_ads = spark.createDataFrame([("r1", "m1", "a", 0), ("r2", "m1", "b", 1), ("r3", "m2", "c", 0)],
+                                       "id string, marker_id string, ad_id string, position int")
+    targets = spark.createDataFrame([("m1",)], "marker_id string")
+    entries = spark.createDataFrame([("m1", "b", 5), ("m1", "d", 9)], "marker_id string, ad_id string, idx int")
+    out = catalog_changes.replace_members(marker_ads, targets, entries, parent="marker_id", child="ad_id")
+    assert sorted((r.marker_id, r.ad_id, r.position) for r in out.collect()) == [
+        ("m1", "b", 0), ("m1", "d", 1), ("m2", "c", 0)]
