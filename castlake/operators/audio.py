@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from castlake.operators.timeline import clip_at_time
+from castlake.operators.timeline import locate
 
 SAMPLE_RATE = 8  # samples per second of the decoded envelope
 WINDOW_SAMPLES = 4  # 0.5 s windows
@@ -113,15 +113,14 @@ def quiet_spots(content: DataFrame, energy: DataFrame, zones: DataFrame, queue:
     cands = pts.join(zones, ["episode_id", "zone_index"]).filter(
         (F.col("zone_start") <= F.col("virtual_time")) & (F.col("virtual_time") <= F.col("zone_end"))
     )
-    at = clip_at_time(content, cands.select("episode_id", F.col("virtual_time").alias("t")))
-    clip_info = content.select(F.col("id").alias("clip_id"), "clip_type", "dur")
-    at = at.join(clip_info, "clip_id").filter(
-        (F.col("clip_type") == "content")
-        & (F.col("offset_in_clip") > EDGE_MARGIN) & (F.col("offset_in_clip") < F.col("dur") - EDGE_MARGIN)
-    ).select("episode_id", F.col("t").alias("virtual_time"))
-    ok = cands.join(at, ["episode_id", "virtual_time"], "left_semi")
+    located = locate(cands.withColumnRenamed("virtual_time", "t"), content,
+                     ["episode_id", "zone_index", "t", "energy"])
+    off = F.col("t") - F.col("clip_start")
+    ok = located.filter(
+        (F.col("clip_type") == "content") & (off > EDGE_MARGIN) & (off < F.col("clip_dur") - EDGE_MARGIN)
+    )
     best = ok.groupBy("episode_id", "zone_index").agg(
-        F.min(F.struct("energy", "virtual_time")).alias("_b")
+        F.min(F.struct("energy", F.col("t").alias("virtual_time"))).alias("_b")
     )
     return best.join(queue, ["episode_id", "zone_index"], "left").select(
         "episode_id", "zone_index", F.col("_b.virtual_time").alias("time"), F.col("_b.energy").alias("energy"),

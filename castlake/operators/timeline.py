@@ -62,24 +62,47 @@ def _bucket(c: Column, width: float) -> Column:
     return F.floor(c / F.lit(width)).cast("bigint")
 
 
-def clip_at_time(packed: DataFrame, queries: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Which clip plays at each (episode_id, t): first clip with start <= t < start + max(dur, 1 ms),
-    else the episode's last clip.  Returns episode_id, t, clip_id, clip_start, offset_in_clip.
+def locate(points: DataFrame, packed: DataFrame, keys: list[str],
+           bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add the clip playing at each point's time ``t``: first clip with
+    start <= t < start + max(dur, 1 ms), else the episode's last clip.
+
+    ``points`` has episode_id, t and the ``keys`` that identify a point.
+    Adds clip_id, clip_type, clip_start, clip_dur.  Points meet only the clips
+    overlapping their time bucket (a left equi-join on episode and bucket).
     """
     span_end = F.col("start") + F.greatest(F.col("dur"), F.lit(MIN_LOOKUP_SPAN))
     spans = packed.select(
-        "episode_id", F.col("id").alias("clip_id"), "position", "start", span_end.alias("_end"),
+        F.col("episode_id").alias("_ep"), F.col("id").alias("_clip"), F.col("position").alias("_pos"),
+        F.col("clip_type").alias("_type"), F.col("start").alias("_start"), F.col("dur").alias("_dur"),
+        span_end.alias("_end"),
         F.explode(F.sequence(_bucket(F.col("start"), bucket_seconds), _bucket(span_end, bucket_seconds))).alias("_b"),
     )
-    q = queries.select("episode_id", "t").distinct().withColumn("_b", _bucket(F.col("t"), bucket_seconds))
-    hits = q.join(spans, ["episode_id", "_b"]).filter((F.col("start") <= F.col("t")) & (F.col("t") < F.col("_end")))
-    first = hits.groupBy("episode_id", "t").agg(F.min(F.struct("position", "clip_id", "start")).alias("_hit"))
-    last = packed.groupBy("episode_id").agg(F.max_by(F.struct(F.col("id").alias("clip_id"), "start"), "position").alias("_last"))
-    answered = q.drop("_b").join(first, ["episode_id", "t"], "left").join(last, "episode_id")
-    clip_id = F.coalesce(F.col("_hit.clip_id"), F.col("_last.clip_id"))
-    start = F.coalesce(F.col("_hit.start"), F.col("_last.start"))
-    return answered.select("episode_id", "t", clip_id.alias("clip_id"), start.alias("clip_start"),
-                           (F.col("t") - start).alias("offset_in_clip"))
+    p = points.withColumn("_pb", _bucket(F.col("t"), bucket_seconds))
+    cond = ((p["episode_id"] == spans["_ep"]) & (p["_pb"] == spans["_b"])
+            & (spans["_start"] <= p["t"]) & (p["t"] < spans["_end"]))
+    hit = F.struct(F.col("_pos"), F.col("_clip").alias("clip_id"), F.col("_type").alias("clip_type"),
+                   F.col("_start").alias("clip_start"), F.col("_dur").alias("clip_dur"))
+    first = p.join(spans, cond, "left").groupBy(*keys).agg(F.min(F.when(F.col("_clip").isNotNull(), hit)).alias("_hit"))
+    last = packed.groupBy(F.col("episode_id").alias("_ep")).agg(F.max_by(F.struct(
+        F.col("id").alias("clip_id"), F.col("clip_type").alias("clip_type"), F.col("start").alias("clip_start"),
+        F.col("dur").alias("clip_dur")), "position").alias("_last"))
+    j = first.join(last, first["episode_id"] == last["_ep"])
+    return j.select(
+        *keys,
+        *[F.coalesce(F.col(f"_hit.{c}"), F.col(f"_last.{c}")).alias(c) for c in ["clip_id", "clip_type", "clip_start", "clip_dur"]],
+    )
+
+
+def clip_at_time(packed: DataFrame, queries: DataFrame, bucket_seconds: float = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Which clip plays at each (episode_id, t), falling back to the last clip past the end.
+
+    Returns episode_id, t, clip_id, clip_start, offset_in_clip.
+    """
+    q = queries.select("episode_id", "t").distinct()
+    found = locate(q, packed, ["episode_id", "t"], bucket_seconds)
+    return found.select("episode_id", "t", "clip_id", "clip_start",
+                        (F.col("t") - F.col("clip_start")).alias("offset_in_clip"))
 
 
 def next_clip(packed: DataFrame) -> DataFrame:
