@@ -131,25 +131,44 @@ def quiet_spots(content: DataFrame, energy: DataFrame, zones: DataFrame, queue:
 def nearest_valid_split(packed: DataFrame, queries: DataFrame, margin: float = SPLIT_MARGIN) -> DataFrame:
     """Snap each requested cut (episode_id, t) into a content clip, ``margin`` from its edges.
 
-    A clip containing t strictly inside its margins wins (first in order);
-    otherwise the clip whose clamped time is nearest (first on ties).
+    A clip containing t strictly inside its margins wins; otherwise the clip
+    whose clamped time is nearest (the earlier one on ties).  Eligible
+    intervals [start + margin, start + dur - margin] are disjoint and ordered
+    like the clips, so the answer is the interval at or before t or the one
+    after it: an as-of lookup done with windows over one time-ordered stream
+    of interval starts and requested times per episode, with no pairing of
+    requests and clips.
     """
     eligible = packed.filter(F.col("clip_type") == "content").select(
         "episode_id", F.col("id").alias("clip_id"), "position", "start", "start_offset",
         (F.col("start") + margin).alias("_l"), (F.col("start") + F.col("dur") - margin).alias("_r"),
     ).filter(F.col("_r") > F.col("_l"))
-    # Candidate clips per query: at most the eligible clips of its own episode.
-    j = queries.select("episode_id", "t").distinct().join(eligible, "episode_id")
-    inside = (F.col("_l") < F.col("t")) & (F.col("t") < F.col("_r"))
-    clamped = F.greatest(F.col("_l"), F.least(F.col("t"), F.col("_r")))
-    j = j.withColumn("_adj", F.when(inside, F.col("t")).otherwise(clamped))
-    rank = F.struct(F.when(inside, 0).otherwise(1).alias("_k"),
-                    F.when(inside, F.lit(0.0)).otherwise(F.abs(clamped - F.col("t"))).alias("_d"),
-                    F.col("position"), F.col("clip_id"), F.col("_adj"), F.col("start"), F.col("start_offset"))
-    best = j.groupBy("episode_id", "t").agg(F.min(rank).alias("_w"))
-    return best.select(
-        "episode_id", "t", F.col("_w.clip_id").alias("clip_id"), F.col("_w._adj").alias("adjusted_time"),
-        (F.col("_w._adj") - F.col("_w.start") + F.col("_w.start_offset")).alias("split_offset"),
+    clip = F.struct("clip_id", "position", "start", "start_offset", "_l", "_r")
+    starts = eligible.select("episode_id", F.col("_l").alias("_time"), F.lit(0).alias("_kind"),
+                             clip.alias("_clip"), F.lit(None).cast("double").alias("t"))
+    asks = queries.select("episode_id", "t").distinct().select(
+        "episode_id", F.col("t").alias("_time"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(starts.schema["_clip"].dataType).alias("_clip"), "t")
+    stream = starts.unionByName(asks)
+    w = Window.partitionBy("episode_id").orderBy("_time", "_kind", F.col("_clip.position"))
+    before = F.last("_clip", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first("_clip", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    looked = stream.select("episode_id", "t", "_kind", before.alias("_prev"), after.alias("_next")).filter(
+        F.col("_kind") == 1)
+    t = F.col("t")
+    prev_inside = F.col("_prev").isNotNull() & (F.col("_prev._l") < t) & (t < F.col("_prev._r"))
+    prev_dist = t - F.least(t, F.col("_prev._r"))  # t >= prev._l here
+    next_dist = F.col("_next._l") - t
+    use_prev = F.col("_prev").isNotNull() & (
+        prev_inside | F.col("_next").isNull() | (prev_dist <= next_dist)
+    )
+    chosen = F.when(use_prev, F.col("_prev")).otherwise(F.col("_next"))
+    adjusted = F.when(prev_inside & use_prev, t).otherwise(
+        F.greatest(chosen["_l"], F.least(t, chosen["_r"])))
+    picked = looked.filter(F.col("_prev").isNotNull() | F.col("_next").isNotNull())
+    return picked.select(
+        "episode_id", "t", chosen["clip_id"].alias("clip_id"), adjusted.alias("adjusted_time"),
+        (adjusted - chosen["start"] + chosen["start_offset"]).alias("split_offset"),
     )
 
 

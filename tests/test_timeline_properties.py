@@ -110,3 +110,35 @@ def test_pack_law_start_plus_dur_is_next_start(spark):
     packed = timeline.packed_clips(t.episode_clips, t.assets).select(F.col("id").alias("clip_id"), "start", "dur")
     bad = nxt.join(packed, "clip_id").filter(F.abs(F.col("start") + F.col("dur") - F.col("next_start")) > 1e-6)
     assert bad.count() == 0
+
+
+def _nearest_brute(clips, t, margin=0.3):
+    """The defining rule: first clip strictly containing t, else the nearest clamp (first on ties)."""
+    eligible = [c for c in clips if c["type"] == "content" and c["start"] + c["dur"] - margin > c["start"] + margin]
+    for c in eligible:
+        if c["start"] + margin < t < c["start"] + c["dur"] - margin:
+            return c["id"], t
+    best = None
+    for c in eligible:
+        lo, hi = c["start"] + margin, c["start"] + c["dur"] - margin
+        clamp = max(lo, min(t, hi))
+        if best is None or abs(clamp - t) < best[0]:
+            best = (abs(clamp - t), c["id"], clamp)
+    return (best[1], best[2]) if best else None
+
+
+def test_nearest_valid_split_edges(spark):
+    from castlake.operators.audio import nearest_valid_split
+
+    rows = [("a", "content", 0.0, 10.0), ("b", "ad", 10.0, 5.0), ("c", "content", 15.0, 0.5),
+            ("d", "content", 15.5, 4.5), ("e", "content", 20.0, 10.0)]
+    clips = [dict(id=i, type=ty, start=s, dur=d) for i, ty, s, d in rows]
+    packed = spark.createDataFrame(
+        [("ep", i, p + 1, ty, s, d, 0.0) for p, (i, ty, s, d) in enumerate(rows)],
+        "episode_id string, id string, position int, clip_type string, start double, dur double, start_offset double")
+    times = [-3.0, 0.3, 5.0, 9.7, 12.0, 12.65, 15.8, 17.0, 19.9, 20.1, 30.0, 99.0]
+    queries = spark.createDataFrame([("ep", t) for t in times], "episode_id string, t double")
+    got = {r.t: (r.clip_id, round(r.adjusted_time, 9)) for r in nearest_valid_split(packed, queries).collect()}
+    for t in times:
+        cid, adj = _nearest_brute(clips, t)
+        assert got[t] == (cid, round(adj, 9)), t
