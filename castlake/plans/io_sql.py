@@ -50,4 +50,3 @@ REFRESH_ALL_LAYERS_SQL = " UNION ALL ".join(
     + [f"SELECT 'gold', '{g}', (SELECT count(*) FROM ({sql}))" for g, sql in _GOLD.items()]
 )
 
-INCREMENTAL_SILVER_PLAYBACK_SQL = p.SILVER_PLAYBACK_SQL

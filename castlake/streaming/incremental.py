@@ -82,15 +82,3 @@ def silver_from_candidates(candidates: DataFrame) -> DataFrame:
     """Silver playback from the merged table of winning delivered rows."""
     cleaned = silver.clean_playback(candidates.drop(_CANDIDATE_DATE))
     return apply_rules(cleaned, silver.PLAYBACK_RULES).select(*silver.SILVER_PLAYBACK_COLUMNS)
-
-
-def land_by_ingestion_day(bronze: DataFrame, path: str) -> None:
-    """Lay a feed out in one folder per ingestion day, the order batches arrive in."""
-    (
-        bronze.withColumn("ingest_day", F.to_date("_ingested_at"))
-        .repartitionByRange("ingest_day", "_ingested_at")
-        .write.mode("overwrite")
-        .partitionBy("ingest_day")
-        .parquet(path)
-    )
-
