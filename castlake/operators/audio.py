@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from castlake.operators.timeline import locate
+from castlake.operators.timeline_edits import finish_edit, ranked_clips, renumber
 
 SAMPLE_RATE = 8  # samples per second of the decoded envelope
 WINDOW_SAMPLES = 4  # 0.5 s windows
@@ -220,9 +221,7 @@ def auto_insert_ads(clips: DataFrame, content: DataFrame, spots: DataFrame, crea
 
 def _multi_cut(clips: DataFrame, cuts: DataFrame, created_at) -> DataFrame:
     """Split each clip at every offset of its sorted ``_cuts`` list, one ad after each piece but the last."""
-    from castlake.operators.timeline_edits import _finish, _ranked, _renumber
-
-    ranked = _ranked(clips).join(cuts, F.col("id") == cuts["clip_id"], "left").drop("clip_id")
+    ranked = ranked_clips(clips).join(cuts, F.col("id") == cuts["clip_id"], "left").drop("clip_id")
     n = F.coalesce(F.size("_cuts"), F.lit(0))
     empty = F.array().cast(T.ArrayType(T.StructType([T.StructField("offset", T.DoubleType()),
                                                      T.StructField("ad_asset_id", T.StringType())])))
@@ -249,7 +248,7 @@ def _multi_cut(clips: DataFrame, cuts: DataFrame, created_at) -> DataFrame:
     rows = ranked.select("episode_id", "_rank", F.explode(pieces).alias("p")).select("episode_id", "_rank", "p.*")
     originals = clips.select(F.col("id").alias("source_clip_id"), "created_at")
     rows = rows.join(originals, "source_clip_id", "left")
-    return _finish(_renumber(rows, ["_rank", "_sub"]), created_at)
+    return finish_edit(renumber(rows, ["_rank", "_sub"]), created_at)
 
 
 def single_ad(ad_col: Column) -> Column:
