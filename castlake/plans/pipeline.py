@@ -158,3 +158,8 @@ def bench_episode_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def bench_dedup_count(spark: SparkSession, root: str) -> DataFrame:
     return gold.dedup_count(read_table(spark, root, "playback_events"))
+
+
+def episode_completion(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, average watch time and completion rate per episode (catalog durations)."""
+    return gold.episode_completion(_silver_playback(spark, root), read_table(spark, root, "episodes"))

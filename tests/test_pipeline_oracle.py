@@ -26,6 +26,7 @@ CASES = [
     (pipeline.bench_daily_multi_metric, pipeline_sql.DAILY_MULTI_METRIC_SQL),
     (pipeline.bench_episode_overlap, pipeline_sql.EPISODE_PAIRS_SQL),
     (pipeline.bench_dedup_count, pipeline_sql.DEDUP_COUNT_SQL),
+    (pipeline.episode_completion, pipeline_sql.EPISODE_COMPLETION_SQL),
     (dashboard.overlap_top20, dashboard_sql.OVERLAP_TOP20_SQL),
     (dashboard.new_vs_returning_last90, dashboard_sql.NEW_VS_RETURNING_LAST90_SQL),
     (dashboard.daily_performance_last90, dashboard_sql.DAILY_PERFORMANCE_LAST90_SQL),
