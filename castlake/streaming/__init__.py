@@ -1,0 +1 @@
+"""Structured Streaming: bronze ingestion of landed files and the incremental silver merge."""
