@@ -330,3 +330,22 @@ def api_projection(df: DataFrame, table: str) -> DataFrame:
     """Rows of ``table`` in the application's field names (other columns keep theirs)."""
     names = API_FIELDS[table]
     return df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
+
+
+def list_set_members(ad_set_ads: DataFrame, assets: DataFrame) -> DataFrame:
+    """Flat, play-ordered listing of every set's known members: one row per member.
+
+    The same content as ``hydrate_ad_sets`` without nesting: the in-set order
+    number comes from a global running count over (set, position, row id)
+    minus the set's first number, so even a set holding a large share of all
+    memberships is numbered across many tasks.
+    """
+    known = known_set_members(ad_set_ads, assets)
+    numbered = with_position(known, [F.col("ad_set_id"), F.col("position"), F.col("id")], "_g")
+    first = numbered.groupBy(F.col("ad_set_id").alias("_set")).agg(F.min("_g").alias("_first"))
+    j = numbered.join(first, numbered["ad_set_id"] == first["_set"])
+    return j.select(
+        "ad_set_id", (F.col("_g") - F.col("_first") + 1).cast("int").alias("play_order"),
+        F.col("position").alias("member_position"), "asset_id",
+        F.col("asset_name").alias("name"), F.col("asset_duration").alias("duration"),
+    )

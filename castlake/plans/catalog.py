@@ -145,3 +145,9 @@ def api_projection_assets(spark: SparkSession, root: str) -> DataFrame:
 def api_projection_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Episodes in the application's field names."""
     return catalog.api_projection(Tables(spark, root).episodes, "episodes")
+
+
+def list_ad_set_members(spark: SparkSession, root: str) -> DataFrame:
+    """Every ad set's known members as flat rows in play order."""
+    t = Tables(spark, root)
+    return catalog.list_set_members(t.ad_set_ads, t.assets)

@@ -245,3 +245,8 @@ API_PROJECTION_EPISODES_SQL = """
 SELECT id, title, video_path AS videoPath, duration, thumbnail_path AS thumbnailPath, published_at AS publishedAt,
        created_at AS createdAt, updated_at AS updatedAt
 FROM episodes"""
+
+LIST_AD_SET_MEMBERS_SQL = """
+SELECT s.ad_set_id, CAST(row_number() OVER (PARTITION BY s.ad_set_id ORDER BY s.position, s.id) AS INTEGER) AS play_order,
+       s.position AS member_position, s.asset_id, a.name, a.duration
+FROM ad_set_ads s JOIN assets a ON a.id = s.asset_id"""

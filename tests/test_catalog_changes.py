@@ -65,3 +65,22 @@ def test_replace_marker_ads(spark):
     out = catalog_changes.replace_members(marker_ads, targets, entries, parent="marker_id", child="ad_id")
     assert sorted((r.marker_id, r.ad_id, r.position) for r in out.collect()) == [
         ("m1", "b", 0), ("m1", "d", 1), ("m2", "c", 0)]
+
+
+def test_list_set_members_numbering(spark):
+    import random
+
+    from castlake.operators.catalog import list_set_members
+
+    rnd = random.Random(3)
+    assets = spark.createDataFrame([(f"a{i}", f"A{i}", "/x", "video", "ad", float(i), None, NOW) for i in range(20)], ASSETS)
+    rows = [(f"m{i:03d}", rnd.choice(["s1", "s1", "s1", "s2", "s3"]), f"a{rnd.randrange(25)}", rnd.randrange(10))
+            for i in range(300)]  # positions repeat, some assets are unknown
+    members = spark.createDataFrame(rows, AD_SET_ADS).repartition(7)
+    got = {(r.ad_set_id, r.play_order): (r.member_position, r.asset_id) for r in list_set_members(members, assets).collect()}
+    expected = {}
+    for s in {r[1] for r in rows}:
+        known = sorted((r for r in rows if r[1] == s and int(r[2][1:]) < 20), key=lambda r: (r[3], r[0]))
+        for i, r in enumerate(known):
+            expected[(s, i + 1)] = (r[3], r[2])
+    assert got == expected

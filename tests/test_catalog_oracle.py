@@ -14,6 +14,7 @@ CASES = [
     (catalog.list_folders, catalog_sql.LIST_FOLDERS_SQL),
     (catalog.list_episodes, catalog_sql.LIST_EPISODES_SQL),
     (catalog.hydrate_ad_sets, catalog_sql.HYDRATE_AD_SETS_SQL),
+    (catalog.list_ad_set_members, catalog_sql.LIST_AD_SET_MEMBERS_SQL),
     (catalog.hydrate_ab_test_groups, catalog_sql.HYDRATE_AB_TEST_GROUPS_SQL),
     (catalog.hydrate_markers, catalog_sql.HYDRATE_MARKERS_SQL),
     (catalog.list_clips, catalog_sql.LIST_CLIPS_SQL),
