@@ -52,3 +52,28 @@ def test_null_keys_group_together(spark):
     df = spark.createDataFrame(rows, PLAYBACK_EVENTS)
     assert silver.playback_candidates(df).count() == 1
     assert silver.silver_playback(df).count() == 0
+
+
+def test_ad_events_key_uses_cleaned_type_but_raw_ids(spark):
+    from castlake.sources.schemas import AD_EVENTS
+
+    rows = [(T0, "c1", "ad1", "s1", "v1", " Impression", " us", B1, "f1"),
+            (T0, "c1", "ad1", "s1", "v1", "impression", "US", B2, "f2"),   # same cleaned key, newer
+            (T0, "c1", "ad1 ", "s1", "v1", "impression", "US", B1, "f1"),  # ids are not trimmed
+            (T0, "c1", "ad1", "s1", "v1", "mid_point", "US", B1, "f1")]    # unknown type is dropped
+    out = silver.silver_ad_events(spark.createDataFrame(rows, AD_EVENTS)).collect()
+    assert sorted((r.ad_id, r.event_type, r._ingested_at) for r in out) == [("ad1", "impression", B2),
+                                                                          ("ad1 ", "impression", B1)]
+
+
+def test_opportunity_warn_rules_count_nulls_as_failures(spark):
+    from castlake.sources.schemas import AD_OPPORTUNITIES
+
+    rows = [(T0, "s1", "v1", "us", 3, 5, None, B1, "f"),
+            (T0 + dt.timedelta(seconds=1), "s1", "v1", "us", 0, 0, 0, B1, "f")]
+    df = spark.createDataFrame(rows, AD_OPPORTUNITIES)
+    report = {r.rule: r.failed for r in rule_report(silver.ad_opportunity_candidates(df), silver.AD_OPPORTUNITY_RULES,
+                                                    "ad_opportunities").collect()}
+    assert report == {"has_show": 0, "positive_opportunities": 1, "filled_lte_total": 1, "unfilled_consistent": 1}
+    kept = silver.silver_ad_opportunities(df).collect()
+    assert len(kept) == 1 and kept[0].filled == 5 and kept[0].country == "US"
