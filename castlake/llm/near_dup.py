@@ -52,14 +52,18 @@ def _sketch_udf(words: int):
     return sketch
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first member of its group; sets of ``percent`` similarity or more are linked."""
-    sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+def linked_groups(sets: list[np.ndarray], sizes: np.ndarray, percent: int, exact: bool) -> np.ndarray:
+    """For each document the first member of its group.
+
+    ``sets`` are sorted shingle hashes, of which the first ``KEPT`` are the
+    sketch; ``sizes`` are the sizes of the full sets.  Sketches that share too
+    little rule a link out; with ``exact`` the full sets then decide.
+    """
+    held = np.array([len(s) for s in sets])
+    starts = np.concatenate([[0], np.cumsum(held)[:-1]])
     values, place = np.unique(np.concatenate(sets), return_inverse=True)
-    low = np.concatenate([place[a:a + min(n, KEPT)] for a, n in zip(starts, sizes)])
-    low_sizes = np.minimum(sizes, KEPT)
-    low_starts = np.concatenate([[0], np.cumsum(low_sizes)[:-1]])
+    low = np.concatenate([place[a:a + min(n, KEPT)] for a, n in zip(starts, held)])
+    low_starts = np.concatenate([[0], np.cumsum(np.minimum(held, KEPT))[:-1]])
     enough = np.minimum(SHARED, -(-sizes * percent // 100))
     root, open_ = np.full(len(sets), -1), np.ones(len(sets), bool)
     mark = np.zeros(len(values), np.int32)
@@ -72,54 +76,88 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
             root[u] = first
             if not open_.any():
                 continue
-            own = place[starts[u]:starts[u] + sizes[u]]
+            own = place[starts[u]:starts[u] + held[u]]
             mark[own[:KEPT]] = 1
-            close = open_ & (np.add.reduceat(mark[low], low_starts) >= np.minimum(enough, enough[u]))
-            if close.any():
+            close = open_ & (np.add.reduceat(mark[low], low_starts) >= np.maximum(enough, enough[u]))
+            if exact and close.any():
                 mark[own] = 1
                 both = np.add.reduceat(mark[place], starts)
                 close &= 100 * both >= percent * (sizes + sizes[u] - both)
-                open_ &= ~close
-                queue.extend(np.flatnonzero(close))
             mark[own] = 0
+            open_ &= ~close
+            queue.extend(np.flatnonzero(close))
     return root
 
 
-def _link(words: int, percent: int):
-    """Turns texts sorted by (pivot, block) into links of each document to its group's first."""
+def _sketch_groups(batch: pa.RecordBatch, words: int, percent: int) -> np.ndarray:
+    low = batch.column("low")
+    values = low.flatten().to_numpy().view(np.uint64)
+    sets = np.split(values, np.cumsum(low.value_lengths().to_numpy())[:-1])
+    return linked_groups(sets, batch.column("n").to_numpy(), percent, exact=False)
+
+
+def _text_groups(batch: pa.RecordBatch, words: int, percent: int) -> np.ndarray:
+    sets = [shingle_set(w, words) for w in words_by_row(batch.column("text"), fold=True)]
+    return linked_groups(sets, np.array([len(s) for s in sets]), percent, exact=True)
+
 
-    def group(keys: tuple, rows: list[int], texts: list[pa.Array]) -> pa.RecordBatch:
-        ids, first = np.unique(np.array(rows, np.int64), return_index=True)
-        column = pa.concat_arrays(texts).take(pa.array(first))
-        root = linked_groups([shingle_set(w, words) for w in words_by_row(column, fold=True)], percent)
-        pivot = np.searchsorted(ids, keys[0])
-        with_pivot = root == root[pivot]
-        target = np.where(with_pivot, keys[0], ids[root])
+def _by_task(compare, words: int, percent: int):
+    """Applies ``compare`` to the documents of each task, which come sorted by (pivot, block)."""
+
+    def group(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        batch = pa.concat_batches(parts)
+        ids, first = np.unique(batch.column("row").to_numpy(), return_index=True)
+        root = compare(batch.take(pa.array(first)), words, percent)
+        pivot, block = batch.column("pivot")[0].as_py(), batch.column("block")[0].as_py()
+        own = root == root[np.searchsorted(ids, pivot)]
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(ids), keys[0])), pa.array(np.full(len(ids), keys[1])), pa.array(ids), pa.array(target)],
-            names=["pivot", "block", "row", "root"])
+            [pa.array(np.full(len(ids), pivot)), pa.array(np.full(len(ids), block)), pa.array(ids),
+             pa.array(np.where(own, pivot, ids[root]))], names=["pivot", "block", "row", "root"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, rows, texts = None, [], []
+        now, held = None, []
         for batch in batches:
             pivots, blocks = (batch.column(c).to_numpy() for c in ("pivot", "block"))
             if not len(pivots):
                 continue
             change = np.flatnonzero((np.diff(pivots) != 0) | (np.diff(blocks) != 0)) + 1
             for a, b in zip([0, *change], [*change, len(pivots)]):
-                keys = (pivots[a], blocks[a])
-                if now is not None and keys != now:
-                    yield group(now, rows, texts)
-                    rows, texts = [], []
-                now = keys
-                rows.extend(batch.column("row")[a:b].to_pylist())
-                texts.append(batch.column("text")[a:b])
-        if now is not None:
-            yield group(now, rows, texts)
+                if held and (pivots[a], blocks[a]) != now:
+                    yield group(held)
+                    held = []
+                now = (pivots[a], blocks[a])
+                held.append(batch.slice(a, b - a))
+        if held:
+            yield group(held)
 
     return link
 
 
+def compared(members: DataFrame, content: DataFrame, compare, words: int, percent: int) -> DataFrame:
+    """Links (row, root) between the members (pivot, row) of each pivot's group.
+
+    ``content`` has row and what ``compare`` looks at.  A large group is dealt
+    into blocks, each with the pivot.  What a block doesn't link to the pivot
+    then visits the other blocks, so every pair is covered.
+    """
+    sizes = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
+    own = members.join(sizes, "pivot").select("pivot", "row", F.pmod(F.xxhash64("row"), "blocks").alias("block"))
+    tasks = own.union(sizes.select("pivot", F.col("pivot").alias("row"), every)).distinct()
+
+    def links(tasks: DataFrame) -> DataFrame:
+        placed = content.join(tasks, "row").repartition("pivot", "block").sortWithinPartitions("pivot", "block")
+        return stored(placed.mapInArrow(_by_task(compare, words, percent), "pivot long, block long, row long, root long"), "links")
+
+    found = links(tasks)
+    large = sizes.where("blocks > 1")
+    if large.isEmpty():
+        return found.select("row", "root")
+    visits = found.where("root <> pivot").select("pivot", "row").join(large, "pivot").select("pivot", "row", every)
+    more = links(tasks.join(large.select("pivot"), "pivot").select("pivot", "row", "block").union(visits).distinct())
+    return found.select("row", "root").union(more.select("row", "root"))
+
+
 def candidate_groups(nodes: DataFrame, percent: int) -> DataFrame:
     """Pivot and member rows: any two similar documents have a pivot in common.
 
@@ -156,29 +194,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     nodes = rows.where("n > 0").groupBy("h1", "h2", "n").agg(F.min(F.struct("row", "low")).alias("r"))
     nodes = stored(nodes.select("h1", "h2", "n", "r.row", "r.low"), "distinct-sketches")
     members = stored(candidate_groups(nodes, percent), "candidates")
-    sizes = members.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    placed = members.join(sizes, "pivot")
-    own = placed.withColumn("block", F.pmod(F.xxhash64("row"), "blocks"))
-    pivots = sizes.select("pivot", F.col("pivot").alias("row"), "blocks", F.explode(
-        F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    tasks = own.select("pivot", "row", "block").union(pivots.select("pivot", "row", "block")).distinct()
-
-    def links(tasks: DataFrame) -> DataFrame:
-        texts = docs.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
-        sorted_ = texts.join(tasks, "row").repartition("pivot", "block").sortWithinPartitions("pivot", "block")
-        return stored(sorted_.select("pivot", "block", "row", "text").mapInArrow(
-            _link(words, percent), "pivot long, block long, row long, root long"), "links")
-
-    found = links(tasks)
-    edges = found.select(F.col("row").alias("a"), F.col("root").alias("b"))
-    if not sizes.where("blocks > 1").isEmpty():
-        # What its own block did not link to the pivot may still be close to documents of other blocks.
-        loose = found.where("root <> pivot").select("pivot", "row").join(sizes.where("blocks > 1"), "pivot")
-        visits = loose.select("pivot", "row", F.explode(
-            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-        hosts = tasks.join(sizes.where("blocks > 1").select("pivot"), "pivot").select("pivot", "row", "block")
-        more = links(hosts.union(visits).distinct())
-        edges = edges.union(more.select("row", "root"))
+    # Only documents whose sketches agree with another's are read again.
+    likely = compared(members, nodes.select("row", "n", "low"), _sketch_groups, words, percent).distinct()
+    likely = likely.join(likely.where("row <> root").select("root").distinct(), "root")
+    likely = stored(likely.select(F.col("root").alias("pivot"), "row"), "likely-groups")
+    texts = docs.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
+    edges = compared(likely, texts, _text_groups, words, percent).select(F.col("row").alias("a"), F.col("root").alias("b"))
     groups = components(edges.distinct()).select(F.col("a").alias("node"), F.col("b").alias("root"))
     root = nodes.select("h1", "h2", "n", F.col("row").alias("node")).join(groups, "node", "left").select(
         "h1", "h2", "n", F.coalesce("root", "node").alias("root"))
