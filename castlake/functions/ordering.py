@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from castlake.sources.workspace import ensure_checkpoint_dir
+
 _PID = "_range_pid"
 
 
@@ -31,7 +33,9 @@ def global_cumsum(
     equal keys always land in the same range, so ties never straddle ranges.
     """
     ranged = df.withColumn("_w", weight).repartitionByRange(_partitions(df), *order)
-    ranged = ranged.withColumn(_PID, F.spark_partition_id())
+    # Range borders are sampled anew by every run of the plan; stored rows keep numbers and offsets on the same ones.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.withColumn(_PID, F.spark_partition_id()).checkpoint()
     frame = Window.partitionBy(_PID).orderBy(*order)
     frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(frame), F.lit(0)))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
-# A JSON array whose elements are all JSON strings (escapes allowed), e.g. ["a", "b\"c"].
-JSON_STRING_ARRAY = r'^\s*\[\s*("([^"\\]|\\.)*"\s*(,\s*"([^"\\]|\\.)*"\s*)*)?\]\s*$'
 
 
 def ascii_lower(c: Column) -> Column:
@@ -24,7 +22,10 @@ def is_blank(c: Column) -> Column:
 
 def parse_string_array(c: Column) -> Column:
     """The JSON array of strings in ``c``; null when the text is anything else."""
-    return F.when(c.rlike(JSON_STRING_ARRAY), F.from_json(c, "array<string>"))
+    kind = F.schema_of_variant(F.try_parse_json(c))
+    items = F.from_json(c, "array<string>")
+    strings = kind.isin("ARRAY<STRING>", "ARRAY<VOID>") & ~F.exists(items, lambda x: x.isNull())
+    return F.when(strings, items)
 
 
 def clock_label(seconds: Column) -> Column:

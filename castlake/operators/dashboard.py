@@ -66,7 +66,7 @@ def relative_performance_matrix(relative: DataFrame, sort_metric: str = "listens
     sort_rank = F.coalesce(F.col("_rank"), F.lit(MISSING_RANK)).cast("int")
     wide = wide.withColumn("sort_rank", sort_rank).withColumn(
         "watch_time_hours",
-        F.round(F.col("watch_time").cast("decimal(38,0)") / F.lit(MS_PER_HOUR), 0).cast("bigint"),
+        F.expr(f"(watch_time + {MS_PER_HOUR // 2}) div {MS_PER_HOUR}"),
     )
     # one row per compared episode: ten at most
     w = Window.partitionBy(F.lit(0)).orderBy(F.col("sort_rank"), F.col("episode_id"))

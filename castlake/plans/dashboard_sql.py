@@ -59,7 +59,7 @@ wide AS (
     max(value) FILTER (WHERE metric = 'likes') AS likes,
     max(value) FILTER (WHERE metric = 'comments') AS comments,
     max(value) FILTER (WHERE metric = 'shares') AS shares,
-    CAST(round(max(value) FILTER (WHERE metric = 'watch_time') / 3600000.0) AS BIGINT) AS watch_time_hours,
+    CAST((max(value) FILTER (WHERE metric = 'watch_time') + 1800000) // 3600000 AS BIGINT) AS watch_time_hours,
     CAST(coalesce(max(rank) FILTER (WHERE metric = 'listens'), 999) AS INTEGER) AS sort_rank
   FROM rollup GROUP BY episode_id
 )

@@ -50,7 +50,9 @@ def publish_silver(candidates: DataFrame, rules, columns, name: str, key: list[s
     """
     spark = candidates.sparkSession
     observed, obs = observe_rules(candidates, rules, name)
-    kept = silver.apply_rules(observed, rules).select(*columns)
+    # Stored before the partitioned write, which runs its input twice and would count every row twice.
+    ensure_checkpoint_dir(spark)
+    kept = silver.apply_rules(observed, rules).select(*columns).checkpoint()
     write_table(kept, path, partition_by="event_date", cluster_by=key)
     report = spark.createDataFrame(observed_report(obs.get, rules, name), REPORT_SCHEMA)
     report.coalesce(1).write.mode("overwrite").parquet(f"{path}_expectations")
@@ -83,16 +85,23 @@ def build_silver_ad_opportunities(spark: SparkSession, root: str) -> DataFrame:
                     "ad_opportunities", silver.AD_OPPORTUNITY_KEY)
 
 
+def _written(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write a table under the shared folder and return the written rows."""
+    path = f"{run_dir(df.sparkSession, layer)}/{name}"
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def build_user_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return silver.user_episodes(_silver_playback(spark, root))
+    return _written(silver.user_episodes(_silver_playback(spark, root)), "silver", "user_episodes")
 
 
 def build_user_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    return silver.user_first_seen(_silver_playback(spark, root))
+    return _written(silver.user_first_seen(_silver_playback(spark, root)), "silver", "user_first_seen")
 
 
 def build_dim_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return silver.dim_episodes(_silver_playback(spark, root))
+    return _written(silver.dim_episodes(_silver_playback(spark, root)), "silver", "dim_episodes")
 
 
 def expectation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -108,44 +117,44 @@ def expectation_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_episode_overlap(spark: SparkSession, root: str) -> DataFrame:
-    return gold.episode_overlap(_materialized_user_episodes(spark, root))
+    return _written(gold.episode_overlap(_materialized_user_episodes(spark, root)), "gold", "episode_overlap")
 
 
 def gold_listener_retention_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return gold.listener_retention_funnel(silver.user_episodes(_silver_playback(spark, root)))
+    return _written(gold.listener_retention_funnel(silver.user_episodes(_silver_playback(spark, root))), "gold", "listener_retention_funnel")
 
 
 def gold_new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
-    return gold.new_vs_returning(_silver_playback(spark, root))
+    return _written(gold.new_vs_returning(_silver_playback(spark, root)), "gold", "new_vs_returning")
 
 
 def gold_relative_performance(spark: SparkSession, root: str, as_of: dt.date = RELATIVE_AS_OF) -> DataFrame:
     s = _silver_playback(spark, root)
-    return gold.relative_performance(s, silver.dim_episodes(s), as_of)
+    return _written(gold.relative_performance(s, silver.dim_episodes(s), as_of), "gold", "relative_performance")
 
 
 def gold_daily_performance(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_performance(_silver_playback(spark, root))
+    return _written(gold.daily_performance(_silver_playback(spark, root)), "gold", "daily_performance")
 
 
 def gold_audience_source(spark: SparkSession, root: str) -> DataFrame:
-    return gold.audience_source(_silver_playback(spark, root))
+    return _written(gold.audience_source(_silver_playback(spark, root)), "gold", "audience_source")
 
 
 def gold_geo_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return gold.geo_breakdown(_silver_playback(spark, root))
+    return _written(gold.geo_breakdown(_silver_playback(spark, root)), "gold", "geo_breakdown")
 
 
 def gold_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return gold.device_breakdown(_silver_playback(spark, root))
+    return _written(gold.device_breakdown(_silver_playback(spark, root)), "gold", "device_breakdown")
 
 
 def gold_ad_delivery_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return gold.ad_delivery_funnel(_silver_opportunities(spark, root), _silver_ad_events(spark, root))
+    return _written(gold.ad_delivery_funnel(_silver_opportunities(spark, root), _silver_ad_events(spark, root)), "gold", "ad_delivery_funnel")
 
 
 def gold_top_videos(spark: SparkSession, root: str) -> DataFrame:
-    return gold.top_videos(_silver_playback(spark, root))
+    return _written(gold.top_videos(_silver_playback(spark, root)), "gold", "top_videos")
 
 
 def bench_daily_multi_metric(spark: SparkSession, root: str) -> DataFrame:

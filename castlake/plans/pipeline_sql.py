@@ -276,9 +276,10 @@ SELECT (SELECT count(*) FROM playback_events) AS input_rows,
        (SELECT count(*) FROM (SELECT DISTINCT user_id_hash, video_id, timestamp FROM playback_events)) AS surviving_rows"""
 
 EPISODE_COMPLETION_SQL = f"""WITH {PLAYBACK_CANDIDATES_CTE}
-SELECT s.video_id, count(*) AS plays, avg(s.watch_time_ms) / 1000.0 AS avg_watch_seconds,
+SELECT s.video_id, count(*) AS plays, avg(s.watch_time_ms) FILTER (WHERE s.watch_time_ms < 86400000) / 1000.0 AS avg_watch_seconds,
        CASE WHEN bool_or(e.duration > 0)
-            THEN round(100.0 * count(*) FILTER (WHERE e.duration > 0 AND s.watch_time_ms >= 900.0 * e.duration)
-                       / count(*), 1) END AS completion_rate
+            THEN round(100.0 * count(*) FILTER (WHERE e.duration > 0 AND s.watch_time_ms >= 900.0 * e.duration
+                                                    AND s.watch_time_ms < 86400000)
+                       / nullif(count(*) FILTER (WHERE s.watch_time_ms < 86400000), 0), 1) END AS completion_rate
 FROM silver_playback s LEFT JOIN episodes e ON e.id = s.video_id
 GROUP BY s.video_id"""
