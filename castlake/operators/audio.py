@@ -153,7 +153,10 @@ def nearest_valid_split(packed: DataFrame, queries: DataFrame, margin: float = S
     stream = starts.unionByName(asks)
     w = Window.partitionBy("episode_id").orderBy("_time", "_kind", F.col("_clip.position"))
     before = F.last("_clip", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    after = F.first("_clip", ignorenulls=True).over(w.rowsBetween(0, Window.unboundedFollowing))
+    # Seen from the end, the next clip is the last one passed: a running value instead of a rescan per row.
+    back = Window.partitionBy("episode_id").orderBy(
+        F.desc("_time"), F.desc("_kind"), F.col("_clip.position").desc())
+    after = F.last("_clip", ignorenulls=True).over(back.rowsBetween(Window.unboundedPreceding, 0))
     looked = stream.select("episode_id", "t", "_kind", before.alias("_prev"), after.alias("_next")).filter(
         F.col("_kind") == 1)
     t = F.col("t")
@@ -233,21 +236,21 @@ def _multi_cut(clips: DataFrame, cuts: DataFrame, created_at) -> DataFrame:
             F.struct(
                 k.alias("_sub"),
                 F.when(k == 0, F.col("id")).alias("source_clip_id"),
+                F.when(k == 0, F.col("created_at")).alias("created_at"),
                 F.col("clip_type").alias("clip_type"), F.col("asset_id").alias("asset_id"),
                 F.when(k == 0, F.col("start_offset")).otherwise(cl[(k / 2 - 1).cast("int")]["offset"]).alias("start_offset"),
                 F.when(k == 2 * n, F.col("end_offset")).otherwise(cl[(k / 2).cast("int")]["offset"]).alias("end_offset"),
             ),
         ).otherwise(
             F.struct(
-                k.alias("_sub"), F.lit(None).cast("string").alias("source_clip_id"), F.lit("ad").alias("clip_type"),
+                k.alias("_sub"), F.lit(None).cast("string").alias("source_clip_id"),
+                F.lit(None).cast(clips.schema["created_at"].dataType).alias("created_at"), F.lit("ad").alias("clip_type"),
                 cl[((k - 1) / 2).cast("int")]["ad_asset_id"].alias("asset_id"),
                 F.lit(0.0).alias("start_offset"), F.lit(-1.0).alias("end_offset"),
             )
         ),
     )
     rows = ranked.select("episode_id", "_rank", F.explode(pieces).alias("p")).select("episode_id", "_rank", "p.*")
-    originals = clips.select(F.col("id").alias("source_clip_id"), "created_at")
-    rows = rows.join(originals, "source_clip_id", "left")
     return finish_edit(renumber(rows, ["_rank", "_sub"]), created_at)
 
 

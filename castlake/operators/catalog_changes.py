@@ -24,6 +24,12 @@ def content_id(*cols: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws("\u0001", *[c.cast("string") for c in cols]), 256), 1, 21)
 
 
+def one_change(changes: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: of several changes to one row the largest, column by column from the left."""
+    others = [c for c in changes.columns if c != key]
+    return changes.groupBy(key).agg(F.max(F.struct(*others)).alias("_c")).select(key, "_c.*")
+
+
 def append_members(ad_sets: DataFrame, members: DataFrame, changes: DataFrame, now: dt.datetime,
                    parent: str = "ad_set_id", child: str = "asset_id") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Append members to the end of their parents' ordered lists.
@@ -87,7 +93,8 @@ def apply_patch(episodes: DataFrame, patches: DataFrame, now: dt.datetime,
     ``set_f`` telling whether the field is present in the patch.  Missing
     columns mean the field is absent from every patch.  ``clearable`` fields
     take a present null; ``keep_on_null`` fields ignore it.  ``updated_at``
-    is stamped on patched rows when the table has it.
+    is stamped on patched rows when the table has it.  Several patches for one
+    row apply together; for a field that more than one sets, the largest value.
     """
     clearable = EPISODE_CLEARABLE if clearable is None else clearable
     keep_on_null = EPISODE_KEEP_ON_NULL if keep_on_null is None else keep_on_null
@@ -97,6 +104,9 @@ def apply_patch(episodes: DataFrame, patches: DataFrame, now: dt.datetime,
         *[(F.col(f) if f in patches.columns else F.lit(None)).alias(f"_v_{f}") for f in fields],
         *[(F.coalesce(F.col(f"set_{f}"), F.lit(False)) if f"set_{f}" in patches.columns else F.lit(False)).alias(f"_s_{f}")
           for f in fields],
+    ).groupBy("_pid").agg(
+        *[F.max(F.when(F.col(f"_s_{f}"), F.col(f"_v_{f}"))).alias(f"_v_{f}") for f in fields],
+        *[F.max(f"_s_{f}").alias(f"_s_{f}") for f in fields],
     )
     j = episodes.join(p, episodes["id"] == p["_pid"], "left")
     cols = []
@@ -115,6 +125,7 @@ def apply_patch(episodes: DataFrame, patches: DataFrame, now: dt.datetime,
 
 def append_rows(assets: DataFrame, staged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Insert staged assets with defaults filled in; ids already present are rejected.
+    An id staged several times is one asset.
 
     Returns (inserted rows, rejected rows, new assets table).
     """
@@ -124,6 +135,7 @@ def append_rows(assets: DataFrame, staged: DataFrame, now: dt.datetime) -> tuple
         filled = filled.withColumn(column, F.coalesce(F.col(column), value) if column in staged.columns else value)
     filled = filled.withColumn("created_at", F.coalesce(F.col("created_at"), F.lit(now)) if "created_at" in staged.columns else F.lit(now))
     filled = filled.select(*[F.col(f.name).cast(f.dataType) for f in assets.schema.fields])
+    filled = one_change(filled, "id").select(*assets.columns)
     existing = assets.select("id")
     inserted = filled.join(existing, "id", "left_anti")
     rejected = filled.join(existing, "id", "left_semi")
@@ -203,7 +215,7 @@ def set_column(table: DataFrame, changes: DataFrame, column: str) -> tuple[DataF
 
     A row counts as changed only when its value actually differs.
     """
-    c = changes.select(F.col("id").alias("_cid"), F.col("value").alias("_new"))
+    c = one_change(changes.select(F.col("id").alias("_cid"), F.col("value").alias("_new")), "_cid")
     j = table.join(c, table["id"] == c["_cid"], "left")
     hit = F.col("_cid").isNotNull()
     differs = hit & ~F.col(column).eqNullSafe(F.col("_new").cast(table.schema[column].dataType))

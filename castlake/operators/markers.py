@@ -31,11 +31,11 @@ def auto_place_markers(episodes: DataFrame, markers: DataFrame) -> DataFrame:
 
 
 def move_markers(markers: DataFrame, episodes: DataFrame, moves: DataFrame) -> DataFrame:
-    """Shift markers by ``moves`` (marker_id, delta), kept in [0, episode duration].
+    """Shift markers by ``moves`` (marker_id, delta; several add up), kept in [0, episode duration].
 
     A duration of 0, or an unknown episode, sets no upper bound.
     """
-    m = markers.join(moves.select(F.col("marker_id").alias("id"), "delta"), "id", "left")
+    m = markers.join(moves.groupBy(F.col("marker_id").alias("id")).agg(F.sum("delta").alias("delta")), "id", "left")
     e = episodes.select(F.col("id").alias("episode_id"), F.col("duration").alias("_d"))
     m = m.join(e, "episode_id", "left")
     moved = F.col("timestamp") + F.coalesce(F.col("delta"), F.lit(0.0))
