@@ -113,6 +113,41 @@ def ab_significance(report: DataFrame) -> DataFrame:
     )
 
 
+def ab_conversion_report(report: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Conversions and revenue next to clicks per test and variant, with each test's winner by revenue.
+
+    ``report`` is the output of ``ab_variant_report``.  Conversions reported
+    again (same conversion_id) count once; an unreported value adds nothing.
+    """
+    once = conversions.select("conversion_id", "test_id", F.col("ad_id").alias("variant"), "value_cents").where(
+        "test_id is not null and variant is not null").dropDuplicates(["conversion_id"])
+    sums = once.groupBy("test_id", "variant").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("value_cents").alias("_cents"))
+    revenue = (F.coalesce(F.col("_cents"), F.lit(0)).cast("decimal(18,0)") / F.lit(100)).cast("decimal(18,2)")
+    joined = report.join(sums, ["test_id", "variant"], "left").select(
+        "test_id", "variant", "episode_id", "clicks",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("conversions"), revenue.alias("revenue"))
+    best = Window.partitionBy("test_id").orderBy(F.desc("revenue"), F.desc("conversions"), "variant")
+    return joined.select(
+        "test_id", "variant", "episode_id", "clicks", "conversions",
+        _rate(F.col("conversions"), F.col("clicks"), 2).alias("conversion_rate"), "revenue",
+        ((F.row_number().over(best) == 1) & (F.col("revenue") > 0)).alias("is_winner"))
+
+
+def marker_winners(markers: DataFrame, ranked: DataFrame, now: dt.datetime) -> DataFrame:
+    """``markers`` with the top ad of ``rank_marker_ads`` as winner, and whether that ``changed`` the marker.
+
+    Markers without a played ad keep their winner; only changed ones get a new ``updated_at``.
+    """
+    top = ranked.where("rank = 1 and plays > 0").select(F.col("marker_id").alias("id"), F.col("ad_id").alias("_top"))
+    winner = F.coalesce(F.when(F.col("type") == "AB_TEST", F.col("_top")), F.col("winner_id"))
+    return (
+        markers.join(top, "id", "left").withColumn("changed", ~winner.eqNullSafe(F.col("winner_id")))
+        .withColumn("winner_id", winner)
+        .withColumn("updated_at", F.when(F.col("changed"), F.lit(now)).otherwise(F.col("updated_at"))).drop("_top")
+    )
+
+
 def rank_marker_ads(markers: DataFrame, marker_ads: DataFrame, silver_ad_events: DataFrame) -> DataFrame:
     """Ads of AB_TEST markers ranked by plays, with click-through and completion rates."""
     ab = markers.filter(F.col("type") == "AB_TEST").select(F.col("id").alias("marker_id"), "episode_id")

@@ -123,6 +123,19 @@ def apply_patch(episodes: DataFrame, patches: DataFrame, now: dt.datetime,
     return j.select(*cols)
 
 
+def patch_assets(assets: DataFrame, patches: DataFrame, now: dt.datetime) -> DataFrame:
+    """Apply partial updates of name, duration and folder to assets (see ``apply_patch``).
+
+    A duration must be above 0 and a name not null to replace the old one.  An
+    empty or null folder clears it, one of spaces only changes nothing.
+    """
+    folder = F.trim("folder")
+    clean = patches.withColumn("duration", F.when(F.col("duration") > 0, F.col("duration"))).withColumn(
+        "set_folder", F.col("set_folder") & ~F.coalesce((F.col("folder") != "") & (folder == ""), F.lit(False))
+    ).withColumn("folder", F.nullif(folder, F.lit("")))
+    return apply_patch(assets, clean, now, clearable=["folder"], keep_on_null=["name", "duration"])
+
+
 def append_rows(assets: DataFrame, staged: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Insert staged assets with defaults filled in; ids already present are rejected.
     An id staged several times is one asset.

@@ -32,6 +32,18 @@ def publish_ab_tests(episodes: DataFrame, clips: DataFrame, packed: DataFrame, v
     )
 
 
+def api_projection_published_tests(published: DataFrame) -> DataFrame:
+    """Published tests in the application's field names, variant names as a list (unreadable: empty)."""
+    names = F.coalesce(parse_string_array(F.col("variant_names")), F.array().cast("array<string>"))
+    return published.select(
+        F.col("clip_id").alias("id"), F.col("episode_id").alias("episodeId"),
+        F.col("ab_test_group_id").alias("abTestGroupId"), F.col("ab_test_group_name").alias("abTestGroupName"),
+        F.col("episode_title").alias("episodeTitle"),
+        F.coalesce("clip_timestamp", F.lit(0.0)).alias("clipTimestamp"),
+        F.col("published_at").cast("timestamp_ntz").alias("publishedAt"), names.alias("variantNames"),
+    )
+
+
 def list_published_ab_tests(published: DataFrame) -> DataFrame:
     """Published tests with variant names parsed; unreadable lists become empty, never null."""
     return published.select(

@@ -110,7 +110,7 @@ def auto_place_markers(spark: SparkSession, root: str) -> DataFrame:
     return proposed
 
 
-def publish_ab_tests(spark: SparkSession, root: str) -> DataFrame:
+def _published_ab_tests(spark: SparkSession, root: str) -> DataFrame:
     """Publish every A/B clip as a test, append them and stamp the episodes' published_at."""
     t = Tables(spark, root)
     packed = timeline.packed_clips(t.episode_clips, t.assets)
@@ -123,7 +123,16 @@ def publish_ab_tests(spark: SparkSession, root: str) -> DataFrame:
         "published_at", F.when(F.col("_e").isNotNull(), F.lit(now)).otherwise(F.col("published_at"))
     ).drop("_e")
     paths = publish_tables(spark, "publish_ab_tests", {"published_ab_tests": published, "episodes": eps})
-    return spark.read.parquet(paths["published_ab_tests"]).drop("published_at")
+    return spark.read.parquet(paths["published_ab_tests"])
+
+
+def publish_ab_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The tests published from every A/B clip."""
+    return _published_ab_tests(spark, root).drop("published_at")
+
+
+def api_projection_published_tests(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.api_projection_published_tests(_published_ab_tests(spark, root))
 
 
 def list_published_ab_tests(spark: SparkSession, root: str) -> DataFrame:
