@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from castlake.functions.ordering import with_position
 from castlake.functions.text import parse_string_array
+from castlake.operators import gold
 from castlake.plans import pipeline
 
 
@@ -33,3 +34,14 @@ def test_stored_rule_counts_match_the_report(spark, sf_small):
     report = {tuple(r) for r in pipeline.expectation_report(spark, sf_small).collect() if r.table_name == "playback_events"}
     path = pipeline.build_silver_playback(spark, sf_small).inputFiles()[0].split("/event_date=")[0]
     assert {tuple(r) for r in spark.read.parquet(f"{path}_expectations").collect()} == report
+
+
+def test_one_user_with_very_many_episodes_keeps_every_pair(spark):
+    many = gold.LIST_EPISODES * 3 + 7
+    rows = [("heavy", f"e{i:04d}") for i in range(many)]
+    rows += [("light", "e0001"), ("light", "e0700"), ("single", "e0003"), (None, "e0001"), (None, "e0002")]
+    pairs = gold.episode_pairs(spark.createDataFrame(rows, "user_id_hash string, video_id string"))
+    found = {(r.episode_a, r.episode_b): r.shared_users for r in pairs.collect()}
+    expected = {(f"e{a:04d}", f"e{b:04d}"): 1 for a in range(many) for b in range(a + 1, many)}
+    expected["e0001", "e0700"] = 2
+    assert found == expected
