@@ -69,7 +69,7 @@ def window_power(samples: DataFrame) -> DataFrame:
     spread = unique.select(
         "asset_id", "sample_idx", (F.col("amplitude") * F.col("amplitude")).alias("_sq"),
         F.explode(F.sequence(F.col("sample_idx") - (WINDOW_SAMPLES - 1), F.col("sample_idx"))).alias("s"),
-    )
+    ).where("s >= 0")
     grouped = spread.groupBy("asset_id", "s").agg(
         F.array_sort(F.collect_list(F.struct("sample_idx", "_sq"))).alias("_sqs")
     )
