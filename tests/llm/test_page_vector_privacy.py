@@ -91,3 +91,20 @@ def test_words_that_give_an_entity_away(texts):
     clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
     assert "zanzibar" not in clean[0] and "me@x.org" not in clean[0] and "hello" in clean[0]
     assert clean[10] == "hello there number 5"
+
+
+def test_telling_words_far_from_the_entity_go_everywhere(texts):
+    # Invented people: "zanzibar" shares documents with one address, far from it, and stands in one more without it.
+    filler = lambda i: " ".join(f"hello number {j}" for j in range(i, i + 40))
+    docs = texts([f"zanzibar then{i} {filler(i)} so{i} me@x.org" for i in range(2)] + ["only zanzibar here"]
+                 + [f"{filler(i)} there" for i in range(200)])
+    clean = {r.doc_id: r.text for r in privacy.sanitise(docs).collect()}
+    assert not any("zanzibar" in clean[i] for i in range(3))
+    assert clean[0].endswith("so0 [EMAIL]") and "hello" in clean[0] and clean[10] == f"{filler(7)} there"
+
+
+def test_copies_of_a_passage_are_no_evidence(texts):
+    # The address is made up for this test.
+    passage = " ".join(f"word{j}" for j in range(60)) + " me@x.org " + " ".join(f"more{j}" for j in range(60))
+    spans = privacy.personal_spans(texts([f"{passage} end{i}" for i in range(4)] + ["hello there"] * 50)).collect()
+    assert not any(r.terms for r in spans)
