@@ -22,8 +22,9 @@ QUERY_ROWS = 32768
 PROJECTIONS = 96
 # Share of the projections in which a candidate must collide with the query.
 COLLISIONS = 0.7
-# Windows widen until this share of a cell, and at least 8 vectors for each one asked for, are candidates.
-VERIFIED = 0.08
+# Windows widen until this share of a cell, and at least so many vectors, are candidates; smaller cells are
+# searched whole.  In a small cell the nearest vectors lie further off, so that a share alone misses many of them.
+VERIFIED, LEAST = 0.15, 1000
 # The first half width of the windows, for vectors of length 1, and how it grows.
 RADIUS, GROWTH, STEPS = 1.0, 1.12, 30
 
@@ -47,7 +48,7 @@ class CollisionIndex:
     def candidates(self, queries: np.ndarray, wanted: int):
         """For each query the places of the vectors that collide often enough."""
         rows, functions = len(self.vectors), len(self.sorted)
-        enough = min(rows, max(8 * wanted, int(VERIFIED * rows)))
+        enough = min(rows, max(LEAST, 8 * wanted, int(VERIFIED * rows)))
         if enough == rows:
             yield from (np.arange(rows) for _ in queries)
             return

@@ -66,6 +66,22 @@ def test_neighbours_match_exact_search(spark):
     assert [r.vec_id for r in copies] == [99, *range(101, 110)]
 
 
+def test_recall_at_every_size_of_a_cell():
+    for rows in (500, 2000, 4000, 8192):
+        x = np.random.default_rng(rows).standard_normal((rows, 64))
+        asked = np.arange(0, rows, rows // 50)
+        hits = 0
+        for (query, found, _), scores in zip(_by_query(x, asked), x[asked] @ x.T):
+            scores[query] = -np.inf
+            hits += len(set(found) & set(np.argsort(-scores)[:20]))
+        assert hits >= 0.9 * 20 * len(asked), rows
+
+
+def _by_query(x, asked):
+    for query, found, scores in vectors.CollisionIndex(x).nearest(np.arange(len(x)), asked, x[asked], 20):
+        yield query[0], found, scores
+
+
 def test_patterns_match_plain_expressions(texts):
     # The addresses and numbers are made up for this test.
     values = ["a@b.com_x@y.z 1.2.3.4.5.6.7.8 +1 (706) 555-3138. 4111 1111 1111 1111", "é 😀 me@x.org, 256.1.1.1 001.2.3.004",
