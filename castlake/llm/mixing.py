@@ -4,7 +4,8 @@
    ``most`` times; what it can't fill is shared out by weight among the others.
 2. Documents are dealt into blocks of a few hundred by hash.  A source that is
    needed 2.4 times gives every block twice and, of each block, documents with
-   about 0.4 of its words once more.
+   about 0.4 of its words once more.  Documents too long for a block's part are
+   chosen first, per source, and the blocks fill what these leave of the target.
 3. A splitting tree halves the block counts of all sources together, again and
    again, until every output shard has its exact share.  Each split draws from
    the multivariate hypergeometric distribution: the counts are those of a full
@@ -23,6 +24,8 @@ from castlake.llm.staging import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 256
+# Documents of more than this share of a block's part are long; parts under LEAST_PART count as that.
+LONG, LEAST_PART = 0.25, 1 / 16
 
 
 def word_count(text: Column) -> Column:
@@ -139,6 +142,27 @@ def _partial_picks(items: Column, budget: Column) -> Column:
         .otherwise(a["rows"]))
 
 
+def _long_picks(long: DataFrame) -> DataFrame:
+    """Which of the long documents are taken: position, row, size and ``taken``.
+
+    Of all long documents by size, every (1 / part)-th is taken, so that they
+    never exceed their part.  Where the other documents can't fill the rest of
+    the target, the shortest ones left are added.
+    """
+    by_size = Window.partitionBy("position").orderBy(F.desc("size"), "row")
+    rank = F.row_number().over(by_size)
+    drawn = long.withColumn("rank", rank).withColumn(
+        "drawn", F.floor(F.col("part") * F.col("rank") + 1e-9) > F.floor(F.col("part") * (F.col("rank") - 1) + 1e-9))
+    whole = Window.partitionBy("position")
+    words = lambda drawn: F.when(F.col("drawn") == drawn, F.col("size")).otherwise(0)
+    gap = F.col("part") * F.col("source_size") - F.sum(words(True)).over(whole) - (
+        F.col("source_size") - F.sum("size").over(whole))
+    running = F.sum(words(False)).over(Window.partitionBy("position").orderBy("size", "row").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    return drawn.withColumn("gap", gap).withColumn("running", running).select(
+        "position", "row", "size", (F.col("drawn") | (F.col("running") - F.col("size") / 2 < F.col("gap"))).alias("taken"))
+
+
 def mix_assignment(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
                    most: float = 3.0, shards: int | None = None) -> DataFrame:
     """Which shards each document goes to, once per copy.
@@ -166,13 +190,24 @@ def mix_assignment(docs: DataFrame, key: str = "doc_id", source: str = "source",
     plan = stored(plan.join(split_quotas(plan, levels), "position"), "mix-plan")
     placed = rows.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     placed = placed.withColumn("block", F.pmod("row", "blocks"))
+    partial = placed.where("part > 1e-9").withColumn("long", F.col("size") > LONG * F.greatest(
+        F.col("part"), F.lit(LEAST_PART)) * F.col("source_size") / F.col("blocks"))
+    long = stored(_long_picks(partial.where("long")), "mix-long-documents")
+    sums = long.groupBy("position").agg(
+        F.sum("size").alias("long_words"), F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("long_taken"))
+    none = lambda c: F.coalesce(c, F.lit(0))
+    # The part of the other documents that fills the target.
+    share = (F.col("part") * F.col("source_size") - none("long_taken")) / F.nullif(
+        F.col("source_size") - none("long_words"), F.lit(0))
     blocks = (
-        placed.where("part > 1e-9").groupBy("position", "block")
-        .agg(F.first("part").alias("part"), F.sum("size").alias("words"),
+        partial.where("not long").join(F.broadcast(sums), "position", "left").withColumn("share", share)
+        .groupBy("position", "block")
+        .agg(F.first("share").alias("share"), F.sum("size").alias("words"),
              F.collect_list(F.struct("row", "size")).alias("items"))
-        .select("position", _partial_picks(F.col("items"), F.col("part") * F.col("words")).alias("again"))
+        .select("position", _partial_picks(F.col("items"), F.greatest(none("share"), F.lit(0.0)) * F.col("words")).alias("again"))
     )
-    again = blocks.select("position", F.explode("again").alias("row")).distinct().withColumn("again", F.lit(1))
+    again = blocks.select("position", F.explode("again").alias("row"))
+    again = again.union(long.where("taken").select("position", "row")).distinct().withColumn("again", F.lit(1))
     copies = F.col("full") + F.coalesce("again", F.lit(0))
     shard = lambda p: F.size(F.filter("ends", lambda e: e <= F.col("block") + p * F.col("blocks")))
     return (

@@ -139,6 +139,14 @@ def test_targets_and_words_taken(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_very_long_document_does_not_cost_the_target(spark):
+    rows = [(i, "a", "w " * 300) for i in range(2560)] + [(3000, "a", "w " * 500_000)]
+    rows += [(4000 + i, "b", "w " * 425) for i in range(1000)]
+    got = mixing.mix_assignment(spark.createDataFrame(rows, "doc_id long, source string, text string"), shards=8).collect()
+    for own in ([r for r in got if r.doc_id < 4000], [r for r in got if r.doc_id >= 4000]):
+        assert abs(sum(r.size * len(r.shards) for r in own) - own[0].target) <= 0.02 * own[0].target
+
+
 def test_quality_of_held_out_documents(spark, sf_medium):
     scores = jobs.document_quality(spark, sf_medium)
     labels = jobs.table(spark, sf_medium, "labels")
