@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold main text.
 SKIPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas "
     "dialog menu audio video".split())
-# Words in class, id or role that mark page furniture, adverts, notices and reader comments.
+# Words in class, id or role that mark page furniture, adverts, notices and reader comments.  Like forms, elements
+# so named are left out unless they wrap the main text.
 FURNITURE = frozenset(
     "ad ads advert advertisement adsbygoogle sponsor sponsored promo banner cookie cookies consent notice popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments disqus respond share "
     "sharing social related recommended newsletter subscribe subscription pagination pager toolbar widget search "
     "complementary contentinfo".split())
+# The least share of the page's text outside links that makes an article element the page's own.
+ARTICLE = 0.1
 BLOCKS = frozenset(
     "address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header "
     "hgroup hr html li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
@@ -40,12 +43,14 @@ _TOKENS = re.compile(r"[a-z]+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "sum")
+    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "sum",
+                 "doubt")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool):
         self.tag, self.parent, self.parts, self.skipped = tag, parent, [], skipped
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
+        self.doubt = parent and parent.doubt  # the innermost element around it that may be furniture
 
 
 class PageTree(HTMLParser):
@@ -68,7 +73,9 @@ class PageTree(HTMLParser):
         inside = tag == "header" and not self._within({"article", "main"})
         # An article named "search-ad-law" is still an article: names count only for other elements.
         named = tag not in ("article", "main") and not FURNITURE.isdisjoint(_TOKENS.findall(marks))
-        node = Element(tag, self.open, tag in SKIPPED or hidden or inside or named)
+        node = Element(tag, self.open, tag in SKIPPED or hidden or inside)
+        if named or tag == "form":
+            node.doubt = node
         self.open.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -105,6 +112,27 @@ class PageTree(HTMLParser):
             self.open = node.parent
 
 
+def leave_out_furniture(order: list[Element]) -> None:
+    """Skip forms and elements named as furniture, but for those around most of the text.
+
+    Wrappers are opened from the outside in, until an article lies open.
+    """
+    plain = {}
+    for node in reversed(order):
+        own = 0 if node.skipped or node.tag == "a" else sum(
+            len("".join(p.split())) if isinstance(p, str) else plain[id(p)] for p in node.parts)
+        plain[id(node)] = own
+    page = plain[id(order[0])]
+    articles = {id(n.doubt) for n in order if n.tag in ("article", "main") and plain[id(n)] > ARTICLE * page}
+    opened = {id(None)}
+    for node in order:
+        if node.doubt is node:
+            if articles.isdisjoint(opened) and 2 * plain[id(node)] > page:
+                opened.add(id(node))
+            else:
+                node.skipped = True
+
+
 def measure(order: list[Element]) -> None:
     """Counts, densities and density sums of all elements, leaves first."""
     for node in reversed(order):
@@ -166,6 +194,7 @@ def main_text(html: str | None) -> str:
     page = PageTree()
     page.feed(html or "")
     page.close()
+    leave_out_furniture(page.order)
     measure(page.order)
     live = []
     shown = {id(page.root)}

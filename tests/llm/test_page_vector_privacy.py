@@ -27,6 +27,15 @@ def test_densest_part_without_an_article_element():
     assert [main_text(x) for x in (None, "", "plain", "<p></p>")] == ["", "", "plain", ""]
 
 
+def test_wrappers_named_like_furniture_keep_the_article():
+    text = "<p>Long text of many words here.<p>More text of many words."
+    other = "<div class=sidebar><p>Other things</div><div id=comments><p>" + "A long comment. " * 9 + "</div>"
+    for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<div class=no-sidebar>", "</div>"), ("<form>", "</form>")):
+        assert main_text(f"<body>{start}<div>{text}</div>{end}") == "Long text of many words here.\n\nMore text of many words."
+        assert main_text(f"<body>{start}<article>{text}</article>{other}{end}") == "Long text of many words here.\n\nMore text of many words."
+    assert main_text(f"<body><div>{text}</div><form><p>Your name</form>") == "Long text of many words here.\n\nMore text of many words."
+
+
 def test_archive_round_trip(spark):
     rows = [(3, "http://a/ b", "same"), (1, "http://b", "same"), (2, None, None), (4, "http://c", ""), (5, "http://d", "é\r\n\r\nWARC/1.1")]
     got = {r.key: r for r in archives.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
