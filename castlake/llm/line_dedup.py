@@ -1,6 +1,7 @@
 """Removing passages of three or more lines that an earlier document already has.
 
-Every three consecutive lines of a text form a window.  Windows are hashed and
+A line ends at a line feed or a sentence end, so that a long paragraph without
+line feeds is compared by its sentences.  Every three consecutive lines of a text form a window.  Windows are hashed and
 counted over the whole corpus; of equal windows the first (smallest id, then
 earliest line) stays, and the lines that the others cover are removed.  Only
 hashes, never texts, are grouped, and a window shared by very many documents is
@@ -16,12 +17,13 @@ from castlake.llm.staging import stored
 
 LINES = 3
 _BLANKS = " \t\r\f\x0b"
-# A line break that is followed by a line with something on it; blank lines stay with the line before them.
-_BREAK = r"\n(?=[ \t\r\f\x0B]*+[^ \t\r\f\x0B\n])"
+# The place after a line feed or a sentence end, if something follows on that line; blanks stay with the line before.
+_BREAK = (r"(?:(?<=\n)|(?<=[.!?…][\"')\]]{0,2}[ \t]{1,4})|(?<=[。！？]))"
+          r"(?=[ \t\r\f\x0B]*+[^ \t\r\f\x0B\n])(?<![ \t](?=[ \t]))")
 
 
 def text_lines(text: Column) -> Column:
-    """The lines of a text; joining them with line feeds gives the text again."""
+    """The lines of a text with their ends; joining them gives the text again."""
     return F.split(F.coalesce(text, F.lit("")), _BREAK)
 
 
@@ -72,8 +74,10 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     lines = text_lines(F.col(f"_doc.`{text}`"))
     joined = joined.withColumn("_all", F.when(F.col("_lines").isNotNull(), lines))
     left = F.array_except(F.sequence(F.lit(0), F.size("_all") - 1), "_lines")
-    cut = F.when(F.col("_all").isNull(), F.col(f"_doc.`{text}`")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get("_all", i)), "\n"))
+    rest = F.array_join(F.transform(left, lambda i: F.get("_all", i)), "")
+    # Where the last line goes, so does the break before it.
+    rest = F.when(F.array_contains("_lines", F.size("_all") - 1), F.regexp_replace(rest, r"[ \t\n]\z", "")).otherwise(rest)
+    cut = F.when(F.col("_all").isNull(), F.col(f"_doc.`{text}`")).otherwise(rest)
     columns = [cut.alias(c) if c == text else F.col(f"_doc.`{c}`").alias(c) for c in docs.columns]
     if removed:
         columns.append(F.coalesce(F.size("_lines"), F.lit(0)).cast("long").alias(removed))

@@ -23,6 +23,13 @@ def test_lines_of_later_copies_go(texts):
     assert got == {0: ("a\nb\n\nc\nd", 0), 1: ("x\ny", 4), 2: (None, 0), 3: ("", 0), 4: ("q\nq\nq", 2), 5: ("a\nb", 0)}
 
 
+def test_long_passages_on_one_line_go(texts):
+    passage = " ".join(" ".join(_words(15, i)) + "." for i in range(4))
+    docs = texts([f"One. {passage} Two.", f"Three.  {passage} Four!", passage, "No. 3.5 is  kept.\n\n  As it is. \n"])
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: f"One. {passage} Two.", 1: "Three.  Four!", 2: "", 3: "No. 3.5 is  kept.\n\n  As it is. \n"}
+
+
 def test_extra_columns_with_clashing_names_survive(texts):
     docs = texts(["a\nb\nc", "a\nb\nc"]).withColumn("row", F.lit("r")).withColumn("lines", F.lit(1)).withColumn("key", F.lit(2.0))
     assert line_dedup.drop_repeated_lines(docs, removed=None).columns == docs.columns
