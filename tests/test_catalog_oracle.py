@@ -5,7 +5,7 @@ import os
 import pytest
 
 from castlake.plans import catalog, catalog_sql
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 
 CASES = [
     (catalog.list_assets, catalog_sql.LIST_ASSETS_SQL),

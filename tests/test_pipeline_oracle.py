@@ -3,7 +3,7 @@
 import pytest
 
 from castlake.plans import dashboard, dashboard_sql, pipeline, pipeline_sql
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 
 CASES = [
     (pipeline.build_silver_playback, pipeline_sql.SILVER_PLAYBACK_SQL),

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from castlake.plans import abtest, timeline, timeline_sql
-from conftest import assert_same_rows
+from row_compare import assert_same_rows
 
 CASES = [
     (timeline.pack_clips, timeline_sql.PACK_CLIPS_SQL),
