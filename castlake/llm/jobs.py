@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from castlake.llm import archives, decontaminate, line_dedup, mixing, near_dup, privacy, quality, substrings, vectors
+from castlake.llm import archives, decontaminate, line_dedup, mixing, near_dup, privacy, quality, sharding, substrings, vectors, whitening
 from castlake.llm.main_text import main_text_column
+from castlake.llm.periodic_runs import periodic_runs
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +90,43 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     score = quality.quality_score(quality_model(spark, root, docs), F.col("text"))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= quality.CUT).cast("int"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in 40 shards of almost equally many bytes."""
+    listing = sharding.shard_listing(table(spark, root, "documents"), shards=40)
+    return listing.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}).select(
+        "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 32 whitened components of every usable embedding, one row each."""
+    rows = table(spark, root, "embeddings")
+    schema = ("vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    model = whitening.fit_whitening(rows, components=32)
+    if model is None:
+        return spark.createDataFrame([], schema)
+    white = whitening.whitened(model, "embedding")
+    parts = rows.select("vec_id", white.alias("w")).where("w is not null").select(
+        "vec_id", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened"))
+    explained = F.get(F.array(*map(F.lit, model.explained)), F.col("place"))
+    return parts.select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"), "deviation",
+        "whitened", explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def repetition_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """How each text repeats itself: number of runs, the longest one, digests of all runs and of the text without them.
+
+    Of runs of equal length the first counts as the longest, then the one with
+    the smallest period; without runs its columns are null.
+    """
+    found = docs.select(F.col(key).alias("key"), periodic_runs(text).alias("found")).select("key", "found.*")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        F.col("key").alias(key), F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        "longest.length", (-F.col("longest.shorter")).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
