@@ -159,3 +159,31 @@ def test_quality_of_held_out_documents(spark, sf_medium):
     labels = jobs.table(spark, sf_medium, "labels")
     right = scores.join(labels, "doc_id").where("held_out").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
     assert right.first()[0] >= 0.95
+
+
+def test_repeated_lines_match_brute_force(texts):
+    rng = random.Random(8)
+    values = ["\n".join(rng.choices("abcd", k=rng.randint(0, 12))) for _ in range(60)]
+    first, expected = {}, []
+    for at, value in enumerate(values):
+        lines, gone = value.split("\n"), set()
+        for i in range(len(lines) - 2):
+            doc, place = first.setdefault(tuple(lines[i:i + 3]), (at, i))
+            if (doc, place) != (at, i):
+                gone |= set(range(max(i, place + 3) if doc == at else i, i + 3))
+        expected.append("\n".join(x for i, x in enumerate(lines) if i not in gone))
+    got = [r.text for r in line_dedup.drop_repeated_lines(texts(values)).orderBy("doc_id").collect()]
+    assert got == expected
+
+
+def test_short_common_sentences_stay(texts):
+    values = ["One talk. Yes. No. Maybe. The end of it.", "Quite another text. Yes. No. Maybe. It goes on.", "ab. c. d. " * 30]
+    assert [r.text for r in line_dedup.drop_repeated_lines(texts(values)).orderBy("doc_id").collect()] == values
+
+
+def test_frequent_windows_are_cut_like_others(texts, monkeypatch):
+    values = ["a\nb\nc"] * 50 + [f"{i}\n{i}x\n{i}y\nend {i}" for i in (1, 2, 1)]
+    usual = [tuple(r) for r in line_dedup.drop_repeated_lines(texts(values)).orderBy("doc_id").collect()]
+    monkeypatch.setattr(line_dedup, "HOT", 1)  # no window is frequent enough
+    assert [tuple(r) for r in line_dedup.drop_repeated_lines(texts(values)).orderBy("doc_id").collect()] == usual
+    assert [r[1] for r in usual if r[1]] == ["a\nb\nc", *values[50:52]]
