@@ -21,7 +21,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without line passages of earlier ones; those with nothing else go."""
-    cut = line_dedup.drop_repeated_lines(docs).where("lines_removed = 0 or text rlike '[^\\\\s]'").drop("lines_removed")
+    cut = line_dedup.drop_repeated_lines(docs, removed="_removed").where("_removed = 0 or text rlike '[^\\\\s]'").drop("_removed")
+    if "n_chars" not in docs.columns:
+        return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
