@@ -58,63 +58,73 @@ def closest_end(item: str, text: str) -> tuple[int, int]:
 
 
 class ItemFinder:
-    """Finds a bounded block of items in texts; built once per Python worker."""
+    """Finds a bounded block of items in texts; built once per Python worker.
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items, self.error_share, self.automaton = items, error_share, None
+    Items of fewer than ``fuzzy`` characters must occur unchanged, as whole words.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str]], error_share: float, fuzzy: int):
+        self.items, self.error_share, self.fuzzy, self.automaton = items, error_share, fuzzy, None
 
     def __getstate__(self):
-        return self.items, self.error_share
+        return self.items, self.error_share, self.fuzzy
 
     def __setstate__(self, state):
         self.__init__(*state)
 
+    def _budget(self, item: str) -> int:
+        return int(len(item) * self.error_share) if len(item) >= self.fuzzy else 0
+
     def _build(self):
         import ahocorasick
 
         self.automaton, found = ahocorasick.Automaton(), {}
         for k, (_, item) in enumerate(self.items):
-            for start, piece in pieces(item, int(len(item) * self.error_share)):
+            for start, piece in pieces(item, self._budget(item)):
                 found.setdefault(piece, []).append((k, start))
         for piece, places in found.items():
             self.automaton.add_word(piece, (len(piece), places))
         self.automaton.make_automaton()
 
+    def _closest(self, item: str, text: str, begin: int, budget: int) -> tuple[int, int]:
+        """The edit distance of ``item`` to the text around ``begin``, and where the closest part ends."""
+        if text.startswith(item, max(0, begin)):
+            return 0, max(0, begin) + len(item)
+        low = max(0, begin - budget)
+        distance, stop = closest_end(item, text[low:begin + len(item) + 2 * budget])
+        return distance, low + stop
+
     def find(self, text: str | None) -> list[dict]:
         """The items in ``text``: per item and place the distance and the span in the normalised text."""
         if self.automaton is None:
             self._build()
-        text, matches, checked = normalised(text), [], {}
+        text, matches, failed, last = normalised(text), [], set(), {}
         for end, (length, places) in self.automaton.iter(text):
             for k, start in places:
                 item_id, item = self.items[k]
-                budget = int(len(item) * self.error_share)
-                begin = end + 1 - length - start
-                # Hits of one occurrence lie within the budget of each other; the first window covers them.
-                if begin <= checked.get(k, -1):
+                budget, begin = self._budget(item), end + 1 - length - start
+                if len(item) < self.fuzzy and (text[begin - 1:begin] or " ") + (text[end + 1:end + 2] or " ") != "  ":
+                    continue
+                # The pieces of one occurrence hit within the budget on either side of its start.
+                if (k, begin) in failed or abs(begin - last.get(k, -len(text) - len(item))) <= 2 * budget:
+                    continue
+                distance, stop = self._closest(item, text, begin, budget)
+                if distance > budget:
+                    failed.add((k, begin))
                     continue
-                low, high = max(0, begin - budget), begin + len(item) + 2 * budget
-                if text.startswith(item, max(0, begin)):
-                    distance, stop = 0, max(0, begin) + len(item) - low
-                else:
-                    distance, stop = closest_end(item, text[low:high])
-                if distance <= budget:
-                    checked[k] = begin + budget
-                    first = max(0, low + stop - len(item))
-                    matches.append({"item_id": item_id, "distance": distance, "start": first,
-                                    "length": low + stop - first})
-                else:
-                    checked[k] = begin
+                last[k] = begin
+                first = max(0, stop - len(item))
+                matches.append({"item_id": item_id, "distance": distance, "start": first, "length": stop - first})
         return matches
 
 
-def item_blocks(items: DataFrame, item_id: str, text: str, shortest: int,
-                block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int, str]]]:
-    """The distinct items with ``shortest`` or more characters, in blocks of bounded size."""
+def item_blocks(items: DataFrame, item_id: str, text: str,
+                block_chars: int = BLOCK_CHARS) -> Iterator[list[tuple[int | None, str]]]:
+    """The items that hold words, in blocks of bounded size."""
     block, size = [], 0
     for row in items.select(F.col(item_id).cast("long"), F.col(text)).toLocalIterator():
         item = normalised(row[1])
-        if row[0] is None or len(item) < shortest:
+        if not item:
             continue
         if block and size + len(item) > block_chars:
             yield block
@@ -137,18 +147,19 @@ def _finder_udf(finder: Broadcast):
 
 
 def benchmark_matches(spark: SparkSession, text: Column, items: DataFrame, item_id: str = "item_id",
-                      item_text: str = "text", error_share: float = ERROR_SHARE, shortest: int = 40) -> Column:
+                      item_text: str = "text", error_share: float = ERROR_SHARE, fuzzy: int = 40) -> Column:
     """A column with the benchmark items that each text contains.
 
     ``error_share`` is the share of an item's characters that may differ.
-    Items shorter than ``shortest`` normalised characters are common phrases and
-    are not searched.  Null and empty texts contain nothing.  The items are
+    Items shorter than ``fuzzy`` normalised characters must occur unchanged, as
+    whole words.  Items without an id are found too (their id stays null), items
+    without words are not.  Null and empty texts contain nothing.  The items are
     shipped to the executors in blocks of at most ``BLOCK_CHARS`` characters,
     each searched in a pass of its own.
     """
     found = [
-        _finder_udf(spark.sparkContext.broadcast(ItemFinder(block, error_share)))(text)
-        for block in item_blocks(items, item_id, item_text, shortest)
+        _finder_udf(spark.sparkContext.broadcast(ItemFinder(block, error_share, fuzzy)))(text)
+        for block in item_blocks(items, item_id, item_text)
     ]
     return F.concat(*found) if found else F.array().cast(MATCH_TYPE)
 

@@ -107,7 +107,7 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     if model is None:
         return spark.createDataFrame([], schema)
     white = whitening.whitened(model, "embedding")
-    parts = rows.select("vec_id", white.alias("w")).where("w is not null").select(
+    parts = rows.select("vec_id", white.alias("w")).select(
         "vec_id", "w.deviation", F.posexplode("w.whitened").alias("place", "whitened"))
     explained = F.get(F.array(*map(F.lit, model.explained)), F.col("place"))
     return parts.select(

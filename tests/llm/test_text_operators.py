@@ -117,10 +117,27 @@ def test_benchmark_items_are_found_with_few_edits(spark, texts):
     changed = item[:40] + "x" + item[41:90] + item[92:]
     docs = texts([f"Some text. {item.upper()}!", f"before {changed} after", other, None, "", item[:60]])
     items = spark.createDataFrame([(1, item), (2, None), (3, "short"), (None, other)], "item_id long, text string")
-    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [2, 3, 4, 5]
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [3, 4, 5]
     assert decontaminate.drop_contaminated(docs, items.limit(0)).count() == 6
 
 
+def test_short_items_are_found_as_whole_words(spark, texts):
+    docs = texts(["What is two plus two?", "somewhat is two plus twofold", "Here: what is  two plus two", "What is one plus two?"])
+    items = spark.createDataFrame([(None, "What is two plus two?")], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [1, 3]
+
+
+def test_every_changed_letter_of_a_repetitive_item_is_found():
+    item = "again and again and again the same words come again and"
+    finder = decontaminate.ItemFinder([(7, item)], decontaminate.ERROR_SHARE, 40)
+    for at, letter in enumerate(item):
+        copy = item[:at] + "x" + item[at + 1:]
+        if letter != " ":
+            assert [m["item_id"] for m in finder.find(f"and again and {copy} again")], copy
+    assert finder.find("again and again and again " * 9) == []
+    assert [m["start"] for m in finder.find(f"{item} {item} and {item}")] == [0, 56, 116]
+
+
 def test_targets_and_words_taken(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "b", "c", None]), "w " * rng.randint(0, 60)) for i in range(900)]
