@@ -129,15 +129,15 @@ def clean_ad_opportunities(df: DataFrame) -> DataFrame:
 
 
 # Dedup keys as expressions over the delivered columns: the cleaned key values.
-def _playback_key() -> list[Column]:
+def playback_key() -> list[Column]:
     return [F.trim("user_id_hash"), F.trim("video_id"), F.col("timestamp")]
 
 
-def _ad_event_key() -> list[Column]:
+def ad_event_key() -> list[Column]:
     return [F.col("ad_id"), F.col("video_id"), F.lower(F.trim("event_type")), F.col("timestamp")]
 
 
-def _ad_opportunity_key() -> list[Column]:
+def ad_opportunity_key() -> list[Column]:
     return [F.col("show_id"), F.col("video_id"), F.col("timestamp")]
 
 
@@ -159,15 +159,15 @@ def latest_wins(delivered_rows: DataFrame, key: list[Column], delivered: list[st
 
 def playback_winners(bronze: DataFrame) -> DataFrame:
     """The delivered playback row that wins each key (before cleaning and rules)."""
-    return latest_wins(bronze, _playback_key(), PLAYBACK_DELIVERED)
+    return latest_wins(bronze, playback_key(), PLAYBACK_DELIVERED)
 
 
 def ad_event_winners(bronze: DataFrame) -> DataFrame:
-    return latest_wins(bronze, _ad_event_key(), AD_EVENT_DELIVERED)
+    return latest_wins(bronze, ad_event_key(), AD_EVENT_DELIVERED)
 
 
 def ad_opportunity_winners(bronze: DataFrame) -> DataFrame:
-    return latest_wins(bronze, _ad_opportunity_key(), AD_OPPORTUNITY_DELIVERED)
+    return latest_wins(bronze, ad_opportunity_key(), AD_OPPORTUNITY_DELIVERED)
 
 
 def playback_candidates(bronze: DataFrame) -> DataFrame:
