@@ -25,6 +25,8 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(F.col(f.name))
             continue
         cast = F.col(f.name).try_cast(f.dataType)
+        if isinstance(present[f.name], T.FractionalType):  # a number that would lose its fraction doesn't fit
+            cast = F.when(cast.cast(present[f.name]) == F.col(f.name), cast)
         cols.append(cast.alias(f.name))
         rescued.append(F.when(F.col(f.name).isNotNull() & cast.isNull(), F.col(f.name).cast("string")).alias(f.name))
     declared = {f.name for f in schema.fields}
