@@ -28,6 +28,11 @@ FURNITURE = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments disqus respond share "
     "sharing social related recommended newsletter subscribe subscription pagination pager toolbar widget search "
     "complementary contentinfo".split())
+# Reader comments are never opened, however long they are, unless an article lies inside.
+COMMENTS = frozenset("comment comments disqus respond".split())
+# Inside an article these words also name its own sections ("related work"): there they count only for lists of links.
+AMBIGUOUS = frozenset(
+    "related recommended search share sharing social widget toolbar menu nav navbar navigation pager pagination".split())
 # The least share of the page's text outside links that makes an article element the page's own.
 ARTICLE = 0.1
 BLOCKS = frozenset(
@@ -44,13 +49,14 @@ _TOKENS = re.compile(r"[a-z]+")
 
 class Element:
     __slots__ = ("tag", "parent", "parts", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "sum",
-                 "doubt")
+                 "doubt", "names")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool):
         self.tag, self.parent, self.parts, self.skipped = tag, parent, [], skipped
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
         self.doubt = parent and parent.doubt  # the innermost element around it that may be furniture
+        self.names: set[str] | frozenset[str] = frozenset()  # what its class, id and role say of that
 
 
 class PageTree(HTMLParser):
@@ -72,9 +78,9 @@ class PageTree(HTMLParser):
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
         inside = tag == "header" and not self._within({"article", "main"})
         # An article named "search-ad-law" is still an article: names count only for other elements.
-        named = tag not in ("article", "main") and not FURNITURE.isdisjoint(_TOKENS.findall(marks))
         node = Element(tag, self.open, tag in SKIPPED or hidden or inside)
-        if named or tag == "form":
+        node.names = FURNITURE.intersection(_TOKENS.findall(marks))
+        if tag not in ("article", "main") and node.names or tag == "form":
             node.doubt = node
         self.open.parts.append(node)
         self.order.append(node)
@@ -112,25 +118,57 @@ class PageTree(HTMLParser):
             self.open = node.parent
 
 
+def _text_sizes(order: list[Element]) -> dict[int, tuple[int, int]]:
+    """Characters outside and inside links of every element that isn't skipped."""
+    sizes = {}
+    for node in reversed(order):
+        plain = linked = 0
+        if not node.skipped:
+            for part in node.parts:
+                more = (len("".join(part.split())), 0) if isinstance(part, str) else sizes[id(part)]
+                plain, linked = plain + more[0], linked + more[1]
+        sizes[id(node)] = (0, plain + linked) if node.tag == "a" else (plain, linked)
+    return sizes
+
+
+def _around(node: Element | None) -> set[int]:
+    found = set()
+    while node is not None:
+        found.add(id(node))
+        node = node.parent
+    return found
+
+
 def leave_out_furniture(order: list[Element]) -> None:
     """Skip forms and elements named as furniture, but for those around most of the text.
 
-    Wrappers are opened from the outside in, until an article lies open.
+    Comments go first, so that long ones don't outweigh the text.  Wrappers are
+    then opened from the outside in, until an article lies open.
     """
-    plain = {}
-    for node in reversed(order):
-        own = 0 if node.skipped or node.tag == "a" else sum(
-            len("".join(p.split())) if isinstance(p, str) else plain[id(p)] for p in node.parts)
-        plain[id(node)] = own
-    page = plain[id(order[0])]
-    articles = {id(n.doubt) for n in order if n.tag in ("article", "main") and plain[id(n)] > ARTICLE * page}
-    opened = {id(None)}
+    sizes = _text_sizes(order)
+    least = ARTICLE * sizes[id(order[0])][0]
+    articles = [n for n in order if n.tag in ("article", "main") and sizes[id(n)][0] > least and "comment" not in n.names]
+    around = set().union(*(_around(n) for n in articles))
     for node in order:
-        if node.doubt is node:
-            if articles.isdisjoint(opened) and 2 * plain[id(node)] > page:
-                opened.add(id(node))
-            else:
-                node.skipped = True
+        if node.names & COMMENTS and id(node) not in around:
+            node.skipped = True
+    sizes = _text_sizes(order)
+    page = sizes[id(order[0])][0]
+    # Only the articles that comments have left count from here on.
+    articles = [n for n in articles if sizes[id(n)][0] > ARTICLE * page]
+    wanted, inside, opened = {id(n.doubt) for n in articles}, {id(n) for n in articles}, {id(None)}
+    for node in order:
+        if node.parent is not None and id(node.parent) in inside:
+            inside.add(id(node))
+        if node.doubt is not node or node.skipped:
+            continue
+        plain, linked = sizes[id(node)]
+        if id(node) in inside and node.tag != "form" and node.names <= AMBIGUOUS:
+            node.skipped = linked > plain
+        elif wanted.isdisjoint(opened) and 2 * plain > page:
+            opened.add(id(node))
+        else:
+            node.skipped = True
 
 
 def measure(order: list[Element]) -> None:
@@ -218,6 +256,9 @@ def main_text(html: str | None) -> str:
         and p.density >= threshold and p.chars > 0 for p in top.parent.parts
     ):
         top = top.parent
+        for part in top.parts:  # lists of links beside the text are menus
+            if isinstance(part, Element) and part.density < threshold and 2 * part.link_chars > part.chars:
+                part.skipped = True
     return "\n\n".join(blocks_of(top))
 
 

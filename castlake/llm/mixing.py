@@ -6,6 +6,7 @@
    needed 2.4 times gives every block twice and, of each block, documents with
    about 0.4 of its words once more.  Documents too long for a block's part are
    chosen first, per source, and the blocks fill what these leave of the target.
+   A source of a single block gets the closest of many draws.
 3. A splitting tree halves the block counts of all sources together, again and
    again, until every output shard has its exact share.  Each split draws from
    the multivariate hypergeometric distribution: the counts are those of a full
@@ -26,6 +27,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_ROWS = 256
 # Documents of more than this share of a block's part are long; parts under LEAST_PART count as that.
 LONG, LEAST_PART = 0.25, 1 / 16
+DRAWS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -123,23 +125,37 @@ def split_quotas(quotas: DataFrame, levels: int, seed: int = 7) -> DataFrame:
     )
 
 
-def _partial_picks(items: Column, budget: Column) -> Column:
-    """Hashes of documents whose words add up to about ``budget``, in hash order.
+def _draw(items: Column, budget: Column) -> Column:
+    """Documents drawn in order until about ``budget`` words are reached: ``gap`` to it and ``rows``.
 
     Documents that no longer fit are skipped; the smallest of them is added at
     the end where that comes closer to the budget.
     """
-    start = F.struct(budget.alias("left"), F.array().cast("array<bigint>").alias("rows"),
+    start = F.struct(budget.cast("double").alias("left"), F.array().cast("array<bigint>").alias("rows"),
                      F.lit(None).cast("struct<size:bigint,row:bigint>").alias("spare"))
     pair = lambda x: F.struct(x["size"].alias("size"), x["row"].alias("row"))
-    return F.aggregate(F.array_sort(items), start, lambda a, x: F.when(
+    result = lambda gap, rows: F.struct(gap.cast("double").alias("gap"), rows.alias("rows"))
+    return F.aggregate(items, start, lambda a, x: F.when(
         x["size"] <= a["left"],
         F.struct((a["left"] - x["size"]).alias("left"), F.array_append(a["rows"], x["row"]).alias("rows"),
                  a["spare"].alias("spare")),
     ).otherwise(F.struct(a["left"].alias("left"), a["rows"].alias("rows"),
                          F.least(a["spare"], pair(x)).alias("spare"))),
-        lambda a: F.when(a["spare"]["size"] < 2 * a["left"], F.array_append(a["rows"], a["spare"]["row"]))
-        .otherwise(a["rows"]))
+        lambda a: F.when(a["spare"]["size"] < 2 * a["left"], result(
+            F.abs(a["spare"]["size"] - a["left"]), F.array_append(a["rows"], a["spare"]["row"])))
+        .otherwise(result(a["left"], a["rows"])))
+
+
+def _partial_picks(items: Column, budget: Column, alone: Column) -> Column:
+    """Hashes of a block's documents whose words add up to about ``budget``.
+
+    Over many blocks the gaps cancel.  A source with one block only (``alone``)
+    is drawn ``DRAWS`` times in different orders, and the closest draw counts.
+    """
+    shuffled = lambda turn: F.array_sort(F.transform(items, lambda x: F.struct(
+        F.xxhash64(x["row"], turn).alias("place"), x["size"].alias("size"), x["row"].alias("row"))))
+    draws = F.transform(F.sequence(F.lit(1), F.lit(DRAWS)), lambda turn: _draw(shuffled(turn), budget))
+    return F.when(alone, F.array_min(draws)["rows"]).otherwise(_draw(F.array_sort(items), budget)["rows"])
 
 
 def _long_picks(long: DataFrame) -> DataFrame:
@@ -190,8 +206,8 @@ def mix_assignment(docs: DataFrame, key: str = "doc_id", source: str = "source",
     plan = stored(plan.join(split_quotas(plan, levels), "position"), "mix-plan")
     placed = rows.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     placed = placed.withColumn("block", F.pmod("row", "blocks"))
-    partial = placed.where("part > 1e-9").withColumn("long", F.col("size") > LONG * F.greatest(
-        F.col("part"), F.lit(LEAST_PART)) * F.col("source_size") / F.col("blocks"))
+    partial = placed.where("part > 1e-9").withColumn("long", (F.col("blocks") > 1) & (F.col("size") > LONG * F.greatest(
+        F.col("part"), F.lit(LEAST_PART)) * F.col("source_size") / F.col("blocks")))
     long = stored(_long_picks(partial.where("long")), "mix-long-documents")
     sums = long.groupBy("position").agg(
         F.sum("size").alias("long_words"), F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).alias("long_taken"))
@@ -202,9 +218,10 @@ def mix_assignment(docs: DataFrame, key: str = "doc_id", source: str = "source",
     blocks = (
         partial.where("not long").join(F.broadcast(sums), "position", "left").withColumn("share", share)
         .groupBy("position", "block")
-        .agg(F.first("share").alias("share"), F.sum("size").alias("words"),
+        .agg(F.first("share").alias("share"), F.sum("size").alias("words"), (F.max("blocks") == 1).alias("alone"),
              F.collect_list(F.struct("row", "size")).alias("items"))
-        .select("position", _partial_picks(F.col("items"), F.greatest(none("share"), F.lit(0.0)) * F.col("words")).alias("again"))
+        .withColumn("budget", F.greatest(none("share"), F.lit(0.0)) * F.col("words"))
+        .select("position", _partial_picks(F.col("items"), F.col("budget"), F.col("alone")).alias("again"))
     )
     again = blocks.select("position", F.explode("again").alias("row"))
     again = again.union(long.where("taken").select("position", "row")).distinct().withColumn("again", F.lit(1))

@@ -36,6 +36,21 @@ def test_wrappers_named_like_furniture_keep_the_article():
     assert main_text(f"<body><div>{text}</div><form><p>Your name</form>") == "Long text of many words here.\n\nMore text of many words."
 
 
+def test_menus_comments_and_sections_named_like_furniture():
+    text = "<p>Long text of many words here.<p>More text of many words."
+    plain = "Long text of many words here.\n\nMore text of many words."
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Page {i} of the site</a>" for i in range(8)) + "</ul>"
+    assert main_text(f"<body>{links}<h1>Head</h1><div>{text}</div>{links}") == f"Head\n\n{plain}"
+    assert main_text(f"<body><h1>Head</h1>{links}{text}") == f"Head\n\n{plain}"
+    comments = "".join(f"<{tag} class=comment><p>A comment that is much longer than the post itself, number {i}.</p></{tag}>"
+                       for i, tag in enumerate(("div", "article") * 8))
+    for post in (f"<div>{text}</div>", f"<article>{text}</article>"):
+        assert main_text(f"<body>{post}<div id=comments>{comments}</div>") == plain
+    named = f"<article>{text}<section class=related-work><p>Others wrote on this.</section><div id=search-results><p>Nine were found.</div>"
+    rest = f"<div class=related>{links}</div><div class=ad>Buy this.</div><div class=comments>{comments}</div></article>"
+    assert main_text(f"<body>{named}{rest}") == f"{plain}\n\nOthers wrote on this.\n\nNine were found."
+
+
 def test_archive_round_trip(spark):
     rows = [(3, "http://a/ b", "same"), (1, "http://b", "same"), (2, None, None), (4, "http://c", ""), (5, "http://d", "é\r\n\r\nWARC/1.1")]
     got = {r.key: r for r in archives.archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
