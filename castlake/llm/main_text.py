@@ -255,13 +255,20 @@ def main_text(html: str | None) -> str:
         isinstance(p, str) and p.strip() or isinstance(p, Element) and p is not top and not p.skipped
         and p.density >= threshold and p.chars > 0 for p in top.parent.parts
     ):
+        _leave_out_menus(top, threshold)
         top = top.parent
-        for part in top.parts:  # lists of links beside the text are menus
-            if isinstance(part, Element) and part.density < threshold and 2 * part.link_chars > part.chars:
-                part.skipped = True
+    _leave_out_menus(top, threshold)
     return "\n\n".join(blocks_of(top))
 
 
+def _leave_out_menus(node: Element, threshold: float) -> None:
+    """Skip the blocks right below ``node`` that are thin lists of links."""
+    for part in node.parts:
+        if (isinstance(part, Element) and part.tag in BLOCKS and part.link_tags > 1
+                and part.density < threshold and 2 * part.link_chars > part.chars):
+            part.skipped = True
+
+
 def main_text_column(html: Column) -> Column:
     """``main_text`` of a column (null: empty)."""
 
