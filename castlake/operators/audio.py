@@ -1,14 +1,14 @@
 """Ad placement from audio: zones, loudness, quiet spots, split snapping, auto insertion.
 
 Audio arrives as decoded samples (asset_id, sample_idx, amplitude) at a fixed
-rate.  Loudness is the RMS of short windows, computed by letting every sample
-add its square to the (at most four) windows that contain it and summing per
-window: a distributed aggregation, with no per-asset sort and no sample/clip
-range join.  Windows are then placed on each episode's timeline.
+rate.  Loudness is the RMS of short windows.  Samples are gathered in blocks of
+a few seconds; clips join the blocks they cover and add up their windows there, with no per-asset sort and no sample/clip range join.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +19,7 @@ from castlake.operators.timeline_edits import finish_edit, ranked_clips, renumbe
 SAMPLE_RATE = 8  # samples per second of the decoded envelope
 WINDOW_SAMPLES = 4  # 0.5 s windows
 HOP_SAMPLES = 2  # every 0.25 s
+BLOCK_SAMPLES = 64  # samples that are kept together
 EDGE_MARGIN = 0.1  # seconds kept clear of clip edges when cutting at a quiet spot
 SPLIT_MARGIN = 0.3  # seconds kept clear of clip edges when snapping a requested cut
 
@@ -57,28 +58,29 @@ def ad_zones(content: DataFrame, queue: DataFrame) -> DataFrame:
     )
 
 
-def window_power(samples: DataFrame) -> DataFrame:
-    """Sum of squares of the WINDOW_SAMPLES samples starting at each index s, per asset.
+def sample_blocks(samples: DataFrame) -> DataFrame:
+    """The squares of each asset's samples, a list per BLOCK_SAMPLES indices: asset_id, block, sq.
 
-    Copies of a sample count once; missing samples count as silence.  The
-    squares of a window are added in sample order (at most four values), so
-    equal windows always get bit-identical power and ties stay ties.
-    Returns asset_id, s, power (only windows holding at least one sample).
+    Copies of a sample count once; missing samples count as silence.  A block
+    also gets the first samples of the next one, so that no window is cut.
     """
-    unique = samples.dropDuplicates(["asset_id", "sample_idx"])
-    spread = unique.select(
-        "asset_id", "sample_idx", (F.col("amplitude") * F.col("amplitude")).alias("_sq"),
-        F.explode(F.sequence(F.col("sample_idx") - (WINDOW_SAMPLES - 1), F.col("sample_idx"))).alias("s"),
-    ).where("s >= 0")
-    grouped = spread.groupBy("asset_id", "s").agg(
-        F.array_sort(F.collect_list(F.struct("sample_idx", "_sq"))).alias("_sqs")
-    )
-    return grouped.select("asset_id", "s", F.aggregate("_sqs", F.lit(0.0), lambda acc, x: acc + x["_sq"]).alias("power"))
+    square = F.struct("sample_idx", (F.col("amplitude") * F.col("amplitude")).alias("sq")).alias("x")
+    block, within = F.floor(F.col("sample_idx") / BLOCK_SAMPLES), F.col("sample_idx") % BLOCK_SAMPLES
+    shared = samples.where((within < WINDOW_SAMPLES - 1) & (block > 0))
+    rows = samples.select("asset_id", block.alias("block"), square).union(shared.select("asset_id", (block - 1).alias("block"), square))
+    blocks = rows.groupBy("asset_id", "block").agg(F.array_sort(F.collect_set("x")).alias("xs"))
+    first, size = F.col("block") * BLOCK_SAMPLES, BLOCK_SAMPLES + WINDOW_SAMPLES - 1
+    # With no sample missing, each stands at its own place in the list.
+    whole = (F.size("xs") == size) & (F.col("xs")[0]["sample_idx"] == first) & (F.col("xs")[size - 1]["sample_idx"] == first + size - 1)
+    placed = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(
+        F.get(F.filter("xs", lambda x: x["sample_idx"] == first + i), F.lit(0))["sq"], F.lit(0.0)))
+    return blocks.select("asset_id", "block", F.when(whole, F.col("xs.sq")).otherwise(placed).alias("sq"))
 
 
 def audio_energy(timeline: DataFrame, samples: DataFrame) -> DataFrame:
     """RMS of half-second windows every quarter second of each content clip, in timeline time.
 
+    Clips meet their audio block by block, and windows are listed after that.
     Returns episode_id, clip_id, window_start, virtual_time, energy.
     """
     lengths = samples.groupBy("asset_id").agg((F.max("sample_idx") + 1).alias("_n"))
@@ -87,17 +89,22 @@ def audio_energy(timeline: DataFrame, samples: DataFrame) -> DataFrame:
     a = F.floor(F.lit(SAMPLE_RATE) * F.col("start_offset")).cast("bigint")
     b = F.least(F.floor(F.lit(SAMPLE_RATE) * end).cast("bigint"), F.col("_n"))
     bounded = clips.select("episode_id", F.col("id").alias("clip_id"), "asset_id", "start", "start_offset",
-                           a.alias("_a"), b.alias("_b"))
-    bounded = bounded.filter(F.col("_a") + WINDOW_SAMPLES <= F.col("_b"))
-    windows = bounded.select(
-        "*", F.explode(F.sequence(F.col("_a"), F.col("_b") - WINDOW_SAMPLES, F.lit(HOP_SAMPLES).cast("bigint"))).alias("s")
-    )
-    power = window_power(samples)
-    j = windows.join(power, ["asset_id", "s"], "left")
-    return j.select(
+                           a.alias("_a"), (b - WINDOW_SAMPLES).alias("_last")).filter("_a <= _last")
+    block_of = lambda s: F.floor(s / BLOCK_SAMPLES)
+    blocks = bounded.withColumn("block", F.explode(F.sequence(block_of(F.col("_a")), block_of(F.col("_last")))))
+    first = F.col("block") * BLOCK_SAMPLES
+    # The first window of the clip's own rhythm in this block, and its last.
+    begin = F.greatest(F.col("_a"), first + F.pmod(F.col("_a") - first, F.lit(HOP_SAMPLES)))
+    stop = F.least(F.col("_last"), first + BLOCK_SAMPLES - 1)
+    s = F.when(begin <= stop, F.sequence(begin, stop, F.lit(HOP_SAMPLES).cast("bigint")))
+    windows = blocks.join(sample_blocks(samples), ["asset_id", "block"], "left").withColumn("s", F.explode(s))
+    # Added in sample order, so that equal windows get bit-identical sums and ties stay ties.
+    squares = [F.coalesce(F.get("sq", (F.col("s") - first).cast("int") + k), F.lit(0.0)) for k in range(WINDOW_SAMPLES)]
+    power = reduce(Column.__add__, squares)
+    return windows.select(
         "episode_id", "clip_id", F.col("s").alias("window_start"),
         (F.col("start") + F.col("s") / F.lit(float(SAMPLE_RATE)) - F.col("start_offset")).alias("virtual_time"),
-        F.sqrt(F.coalesce(F.col("power"), F.lit(0.0)) / F.lit(float(WINDOW_SAMPLES))).alias("energy"),
+        F.sqrt(power / F.lit(float(WINDOW_SAMPLES))).alias("energy"),
     )
 
 

@@ -8,28 +8,35 @@ return the written table, so later reads start from storage, not lineage.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from castlake.operators import gold, silver
 from castlake.operators.expectations import REPORT_SCHEMA, observe_rules, observed_report, rule_report
+from castlake.sources.reuse import built_once
 from castlake.sources.sinks import write_table
-from castlake.sources.tables import read_table
+from castlake.sources.tables import read_table, table_path
 from castlake.sources.workspace import ensure_checkpoint_dir, run_dir
 
 RELATIVE_AS_OF = dt.date(2026, 8, 3)
 
 
-def _silver_playback(spark: SparkSession, root: str) -> DataFrame:
-    return silver.silver_playback(read_table(spark, root, "playback_events"))
+def silver_playback(spark: SparkSession, root: str) -> DataFrame:
+    """Silver playback of the feed under ``root``, stored at first use and then read by every rollup."""
+    return _stored_silver(spark, root, "playback_events", silver.silver_playback)
 
 
-def _silver_ad_events(spark: SparkSession, root: str) -> DataFrame:
-    return silver.silver_ad_events(read_table(spark, root, "ad_events"))
+def silver_ad_events(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_silver(spark, root, "ad_events", silver.silver_ad_events)
 
 
-def _silver_opportunities(spark: SparkSession, root: str) -> DataFrame:
-    return silver.silver_ad_opportunities(read_table(spark, root, "ad_opportunities"))
+def silver_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    return _stored_silver(spark, root, "ad_opportunities", silver.silver_ad_opportunities)
+
+
+def _stored_silver(spark: SparkSession, root: str, feed: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return built_once(spark, table_path(root, feed), feed, lambda: build(read_table(spark, root, feed)))
 
 
 def _materialized_user_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +46,7 @@ def _materialized_user_episodes(spark: SparkSession, root: str) -> DataFrame:
     per-episode totals); storing them once keeps the dedup from running per side.
     """
     ensure_checkpoint_dir(spark)
-    return silver.user_episodes(_silver_playback(spark, root)).checkpoint(eager=True)
+    return silver.user_episodes(silver_playback(spark, root)).checkpoint(eager=True)
 
 
 def publish_silver(candidates: DataFrame, rules, columns, name: str, key: list[str], path: str) -> DataFrame:
@@ -93,15 +100,15 @@ def _written(df: DataFrame, layer: str, name: str) -> DataFrame:
 
 
 def build_user_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return _written(silver.user_episodes(_silver_playback(spark, root)), "silver", "user_episodes")
+    return _written(silver.user_episodes(silver_playback(spark, root)), "silver", "user_episodes")
 
 
 def build_user_first_seen(spark: SparkSession, root: str) -> DataFrame:
-    return _written(silver.user_first_seen(_silver_playback(spark, root)), "silver", "user_first_seen")
+    return _written(silver.user_first_seen(silver_playback(spark, root)), "silver", "user_first_seen")
 
 
 def build_dim_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return _written(silver.dim_episodes(_silver_playback(spark, root)), "silver", "dim_episodes")
+    return _written(silver.dim_episodes(silver_playback(spark, root)), "silver", "dim_episodes")
 
 
 def expectation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -121,44 +128,44 @@ def gold_episode_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_listener_retention_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.listener_retention_funnel(silver.user_episodes(_silver_playback(spark, root))), "gold", "listener_retention_funnel")
+    return _written(gold.listener_retention_funnel(silver.user_episodes(silver_playback(spark, root))), "gold", "listener_retention_funnel")
 
 
 def gold_new_vs_returning(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.new_vs_returning(_silver_playback(spark, root)), "gold", "new_vs_returning")
+    return _written(gold.new_vs_returning(silver_playback(spark, root)), "gold", "new_vs_returning")
 
 
 def gold_relative_performance(spark: SparkSession, root: str, as_of: dt.date = RELATIVE_AS_OF) -> DataFrame:
-    s = _silver_playback(spark, root)
+    s = silver_playback(spark, root)
     return _written(gold.relative_performance(s, silver.dim_episodes(s), as_of), "gold", "relative_performance")
 
 
 def gold_daily_performance(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.daily_performance(_silver_playback(spark, root)), "gold", "daily_performance")
+    return _written(gold.daily_performance(silver_playback(spark, root)), "gold", "daily_performance")
 
 
 def gold_audience_source(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.audience_source(_silver_playback(spark, root)), "gold", "audience_source")
+    return _written(gold.audience_source(silver_playback(spark, root)), "gold", "audience_source")
 
 
 def gold_geo_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.geo_breakdown(_silver_playback(spark, root)), "gold", "geo_breakdown")
+    return _written(gold.geo_breakdown(silver_playback(spark, root)), "gold", "geo_breakdown")
 
 
 def gold_device_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.device_breakdown(_silver_playback(spark, root)), "gold", "device_breakdown")
+    return _written(gold.device_breakdown(silver_playback(spark, root)), "gold", "device_breakdown")
 
 
 def gold_ad_delivery_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.ad_delivery_funnel(_silver_opportunities(spark, root), _silver_ad_events(spark, root)), "gold", "ad_delivery_funnel")
+    return _written(gold.ad_delivery_funnel(silver_opportunities(spark, root), silver_ad_events(spark, root)), "gold", "ad_delivery_funnel")
 
 
 def gold_top_videos(spark: SparkSession, root: str) -> DataFrame:
-    return _written(gold.top_videos(_silver_playback(spark, root)), "gold", "top_videos")
+    return _written(gold.top_videos(silver_playback(spark, root)), "gold", "top_videos")
 
 
 def bench_daily_multi_metric(spark: SparkSession, root: str) -> DataFrame:
-    return gold.daily_multi_metric(_silver_playback(spark, root))
+    return gold.daily_multi_metric(silver_playback(spark, root))
 
 
 def bench_episode_overlap(spark: SparkSession, root: str) -> DataFrame:
@@ -171,4 +178,4 @@ def bench_dedup_count(spark: SparkSession, root: str) -> DataFrame:
 
 def episode_completion(spark: SparkSession, root: str) -> DataFrame:
     """Plays, average watch time and completion rate per episode (catalog durations)."""
-    return gold.episode_completion(_silver_playback(spark, root), read_table(spark, root, "episodes"))
+    return gold.episode_completion(silver_playback(spark, root), read_table(spark, root, "episodes"))

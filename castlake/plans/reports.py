@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castlake.operators import reports, silver, timeline
+from castlake.operators import reports, timeline
+from castlake.plans import pipeline
 from castlake.sources.tables import Tables
 
 
 def campaign_delivery(spark: SparkSession, root: str) -> DataFrame:
-    return reports.campaign_delivery(silver.silver_ad_events(Tables(spark, root).ad_events))
+    return reports.campaign_delivery(pipeline.silver_ad_events(spark, root))
 
 
 def listener_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return reports.listener_cohort_retention(silver.silver_playback(Tables(spark, root).playback_events))
+    return reports.listener_cohort_retention(pipeline.silver_playback(spark, root))
 
 
 def show_monthly_report(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return reports.show_monthly_report(silver.silver_playback(t.playback_events), silver.silver_ad_events(t.ad_events),
-                                       silver.silver_ad_opportunities(t.ad_opportunities))
+    return reports.show_monthly_report(
+        pipeline.silver_playback(spark, root), pipeline.silver_ad_events(spark, root), pipeline.silver_opportunities(spark, root))
 
 
 def daily_figure_history(spark: SparkSession, root: str) -> DataFrame:
@@ -28,4 +28,4 @@ def daily_figure_history(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_break_dropoff(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return reports.ad_break_dropoff(silver.silver_playback(t.playback_events), timeline.packed_clips(t.episode_clips, t.assets))
+    return reports.ad_break_dropoff(pipeline.silver_playback(spark, root), timeline.packed_clips(t.episode_clips, t.assets))
