@@ -2,7 +2,8 @@
 
 Audio arrives as decoded samples (asset_id, sample_idx, amplitude) at a fixed
 rate.  Loudness is the RMS of short windows.  Samples are gathered in blocks of
-a few seconds; clips join the blocks they cover and add up their windows there, with no per-asset sort and no sample/clip range join.
+a few seconds; clips join the blocks they cover and add up their windows there,
+with no per-asset sort and no sample/clip range join.
 """
 
 from __future__ import annotations
@@ -197,15 +198,12 @@ def auto_insert_ads(clips: DataFrame, content: DataFrame, spots: DataFrame, crea
         "order_index",
         (F.row_number().over(Window.partitionBy("episode_id").orderBy("order_index", "id")) - 1).cast("int"),
     )
-    c = content.filter(F.col("clip_type") == "content").select(
-        "episode_id", F.col("id").alias("clip_id"), "start", "dur", "start_offset", "end_offset"
-    )
-    hits = spots.join(c, "episode_id").filter(
-        (F.col("start") + EDGE_MARGIN < F.col("time")) & (F.col("time") < F.col("start") + F.col("dur") - EDGE_MARGIN)
-    )
-    first_clip = hits.groupBy("episode_id", "zone_index", "time").agg(F.min(F.struct("start", "clip_id")).alias("_c"))
-    hits = hits.join(first_clip.select("episode_id", "zone_index", F.col("_c.clip_id").alias("clip_id")),
-                     ["episode_id", "zone_index", "clip_id"], "left_semi")
+    offsets = content.select(F.col("id").alias("clip_id"), "start_offset")
+    time = F.col("time")
+    hits = locate(spots.withColumnRenamed("time", "t"), content, ["episode_id", "zone_index", "t", "ad_asset_id"]).withColumnsRenamed(
+        {"t": "time", "clip_start": "start", "clip_dur": "dur"}).where(
+        (F.col("clip_type") == "content") & (F.col("start") + EDGE_MARGIN < time) & (time < F.col("start") + F.col("dur") - EDGE_MARGIN)
+    ).join(offsets, "clip_id")
     spots_of_clip = hits.groupBy("clip_id", "start", "start_offset").agg(
         F.sort_array(F.collect_list(F.struct("time", "ad_asset_id")), asc=False).alias("_desc")
     )

@@ -20,11 +20,12 @@ def land_by_date(feed_df: DataFrame, path: str) -> None:
     """Write rows unchanged into ``event_date`` folders; a rerun replaces the partitions it writes.
 
     Rows are range-partitioned on (event_date, timestamp) so one task writes
-    one or two date folders and a busy day is still spread over tasks.
+    one or two date folders and a busy day is still spread over tasks; a hash
+    does the same for rows without a timestamp.
     """
     dated = feed_df.withColumn("event_date", F.to_date("timestamp"))
     (
-        dated.repartitionByRange("event_date", "timestamp")
+        dated.repartitionByRange("event_date", "timestamp", F.xxhash64(*feed_df.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from castlake.operators import silver
 from castlake.operators.expectations import apply_rules
-from castlake.sources.workspace import path_exists
+from castlake.sources.workspace import path_exists, remove_path
 
 _CANDIDATE_DATE = "event_date"
 
@@ -61,6 +61,7 @@ def merge_batch(batch: DataFrame, candidates_path: str, staging_root: str) -> No
         .partitionBy(_CANDIDATE_DATE)
         .parquet(candidates_path)
     )
+    remove_path(spark, staged)  # this batch's own copy, no longer needed
 
 
 def run_incremental(stream: DataFrame, candidates_path: str, staging_root: str, checkpoint: str) -> None:
