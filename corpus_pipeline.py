@@ -2,6 +2,8 @@
 
 Each stage takes the documents that the one before it kept and is stored as
 Parquet under the shared folder, so a run can be inspected stage by stage.
+Null texts count as empty and null keys and sources as values of their own;
+empty tables give an empty mixture, and columns beside the usual ones are kept.
 """
 
 from __future__ import annotations
