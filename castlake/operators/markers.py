@@ -76,7 +76,7 @@ def patch_markers(markers: DataFrame, marker_ads: DataFrame, assets: DataFrame,
     values = {
         "timestamp": take("timestamp"), "type": take("type"),
         "winner_id": F.when(F.col("_patched") & F.col("_new.set_winner_id"), F.col("_new.winner_id")).otherwise(F.col("winner_id")),
-        "updated_at": F.when(F.col("_patched"), F.lit(now)).otherwise(F.col("updated_at")),
+        "updated_at": F.when(F.col("_patched"), F.lit(now).cast(markers.schema["updated_at"].dataType)).otherwise(F.col("updated_at")),
     }
     patched = joined.select(*[values.get(c, F.col(c)).alias(c) for c in markers.columns],
                             F.coalesce("rejected", F.lit(False)).alias("_rejected"))
