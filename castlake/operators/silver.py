@@ -54,12 +54,6 @@ PLAYBACK_KEY = ["user_id_hash", "video_id", "event_timestamp"]
 AD_EVENT_KEY = ["ad_id", "video_id", "event_type", "event_timestamp"]
 AD_OPPORTUNITY_KEY = ["show_id", "video_id", "event_timestamp"]
 
-# Known values of the enumerated event columns.
-PROVIDERS = ["youtube", "spotify", "apple", "rss"]
-AD_EVENT_TYPES = [
-    "impression", "start", "first_quartile", "midpoint", "third_quartile", "complete", "click",
-]
-
 PLAYBACK_RULES = [
     Rule("has_user", "user_id_hash IS NOT NULL", "drop"),
     Rule("has_video", "video_id IS NOT NULL", "drop"),
