@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from castlake.operators import reports, timeline
+from castlake.operators import qualified, reports, timeline
 from castlake.plans import pipeline
 from castlake.sources.tables import Tables
 
@@ -29,3 +29,7 @@ def daily_figure_history(spark: SparkSession, root: str) -> DataFrame:
 def ad_break_dropoff(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.ad_break_dropoff(pipeline.silver_playback(spark, root), timeline.packed_clips(t.episode_clips, t.assets))
+
+
+def qualified_plays(spark: SparkSession, root: str) -> DataFrame:
+    return qualified.qualified_plays(pipeline.silver_playback(spark, root))

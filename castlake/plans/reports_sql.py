@@ -69,3 +69,16 @@ SELECT id AS clip_id, episode_id, asset_id, count(*) FILTER (w >= f) AS reached,
        count(*) FILTER (w >= f - (t - f) AND w < f) AS left_before,
        100.0 * count(*) FILTER (w >= f AND w < t) / nullif(count(*) FILTER (w >= f), 0) AS drop_percent
 FROM breaks LEFT JOIN plays ON video_id = episode_id GROUP BY 1, 2, 3"""
+
+# One qualified play leads to the next, step by step.
+QUALIFIED_PLAYS_SQL = f"""WITH RECURSIVE {PLAYBACK_CANDIDATES_CTE},
+long_plays AS (SELECT user_id_hash, video_id, event_timestamp AS played FROM silver_playback
+               WHERE watch_time_ms >= 60000 AND event_timestamp IS NOT NULL),
+qualified AS (
+  SELECT user_id_hash, video_id, min(played) AS played FROM long_plays GROUP BY 1, 2
+  UNION ALL
+  SELECT q.user_id_hash, q.video_id, min(p.played) FROM qualified q JOIN long_plays p
+    ON p.user_id_hash = q.user_id_hash AND p.video_id = q.video_id AND p.played >= q.played + INTERVAL 24 HOUR GROUP BY 1, 2),
+per_day AS (SELECT video_id, played::DATE AS day, count(*) AS n FROM qualified GROUP BY 1, 2),
+plays AS (SELECT video_id, event_date AS day, count(*) AS plays FROM silver_playback GROUP BY 1, 2)
+SELECT video_id, day, plays, coalesce(n, 0) AS qualified_plays FROM plays LEFT JOIN per_day USING (video_id, day)"""

@@ -13,6 +13,7 @@ CASES = [
     (reports.show_monthly_report, reports_sql.SHOW_MONTHLY_REPORT_SQL),
     (reports.daily_figure_history, reports_sql.DAILY_FIGURE_HISTORY_SQL),
     (reports.ad_break_dropoff, reports_sql.AD_BREAK_DROPOFF_SQL),
+    (reports.qualified_plays, reports_sql.QUALIFIED_PLAYS_SQL),
 ]
 
 
