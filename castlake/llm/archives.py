@@ -22,10 +22,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from castlake.llm.staging import stored
 from castlake.sources.workspace import run_dir
 
 VOLUME_BYTES = 4_000_000
-FILE_RECORDS = 20_000
+FILE_BYTES = 64_000_000  # about as much goes into one WARC file, before compression
 KEY_HEADER = b"X-Record-Key"
 FIELDS = {
     1: "URL IP-address Archive-date Content-type Archive-length",
@@ -146,8 +147,8 @@ def arc_volumes(pages: DataFrame, key: str, url: str, html: str, date: str = "20
     return columns.mapInArrow(write, "path string, content binary")
 
 
-def arc_records(volumes: DataFrame, payloads: bool = True) -> DataFrame:
-    """The records of ARC volumes (path, content); without ``payloads`` only what identifies them."""
+def arc_records(volumes: DataFrame) -> DataFrame:
+    """The records of ARC volumes (path, content)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
@@ -162,8 +163,7 @@ def arc_records(volumes: DataFrame, payloads: bool = True) -> DataFrame:
                         own = http.get(KEY_HEADER.lower())
                         yield (f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}",
                                "warcinfo" if info else "response" if head else "resource", fields[0], fields[1], date,
-                               int(own) if own else None, head if payloads else None, payload if payloads else None,
-                               len(payload), payload_digest(payload))
+                               int(own) if own else None, head, payload, len(payload), payload_digest(payload))
 
         yield from _batches(rows(), _RECORD, lambda r: len(r[7] or b""))
 
@@ -196,21 +196,24 @@ def convert_arcs(volumes: DataFrame, path: str, smallest: int = 0) -> None:
     """Write the records of ARC ``volumes`` as compressed WARC files under ``path``.
 
     Of captures with equal payloads of at least ``smallest`` bytes the one with
-    the smallest key (none: last) stays a response.  Only ids and digests are
-    grouped; payloads move once, to meet the decision on their record.
+    the smallest key (none: last) stays a response.  The volumes are parsed once
+    and their records stored, so that ids and digests belong together however
+    often a task runs.  Only ids and digests are grouped.
     """
-    index = arc_records(volumes, payloads=False).where("kind <> 'warcinfo'").where(F.col("payload_bytes") >= smallest)
+    records = stored(arc_records(volumes), "arc-records")
+    index = records.where("kind <> 'warcinfo'").where(F.col("payload_bytes") >= smallest)
     place = F.struct(F.col("key").isNull().alias("last"), "key", "record_id")
     firsts = index.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     revisits = index.join(firsts, "digest").where("record_id <> first.record_id").select(
         "record_id", F.col("first.record_id").alias("refers_to"))
-    records = arc_records(volumes).join(revisits, "record_id", "left")
+    size = records.agg(F.avg("payload_bytes")).first()[0] or 0
+    records = records.join(revisits, "record_id", "left")
     payload = F.when(F.col("refers_to").isNull(), F.col("payload"))
     build = F.arrow_udf(_warc_record, "binary")
     block = build(F.struct("record_id", "kind", "uri", "ip", "date", "digest", "head", payload.alias("payload"), "refers_to"))
     # A WARC record ends with two line breaks, which is what the text writer puts between rows.
     records.select(block.cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").option(
-        "compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path)
+        "compression", "gzip").option("maxRecordsPerFile", int(FILE_BYTES / (size + 1000)) + 1).text(path)
 
 
 def warc_entries(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -61,6 +61,14 @@ def test_archive_round_trip(spark):
         1: ("response", None), 2: ("response", None), 3: ("revisit", 1), 4: ("revisit", 2), 5: ("response", None)}
 
 
+def test_archive_of_large_pages_has_many_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(archives, "FILE_BYTES", 50_000)
+    pages = spark.range(0, 40, 1, 1).selectExpr("id", "'http://a' as url", "repeat(string(id), 10000) as html")
+    archives.convert_arcs(archives.arc_volumes(pages, "id", "url", "html"), f"{tmp_path}/warc")
+    assert len(list(tmp_path.glob("warc/*.gz"))) >= 10
+    assert archives.warc_records(spark, f"{tmp_path}/warc").count() == 40
+
+
 def test_both_arc_versions():
     for version in (1, 2):
         volume = archives.arc_volume("v", [(7, "http://a b/c", b"hi\n"), (None, None, b"")], "20010203040506", version)
