@@ -153,8 +153,14 @@ def compared(members: DataFrame, content: DataFrame, compare, words: int, percen
     large = sizes.where("blocks > 1")
     if large.isEmpty():
         return found.select("row", "root")
-    visits = found.where("root <> pivot").select("pivot", "row").join(large, "pivot").select("pivot", "row", every)
-    more = links(tasks.join(large.select("pivot"), "pivot").select("pivot", "row", "block").union(visits).distinct())
+    # Visitors go in parties of a block's size, and each party meets each block in a task of its own.
+    visitors = found.where("root <> pivot").select("pivot", "row").join(large, "pivot")
+    parties = visitors.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("parties"))
+    meeting = (F.col("block") * F.col("parties") + F.col("party")).alias("block")
+    visits = visitors.select("pivot", "row", every).join(parties, "pivot").withColumn(
+        "party", F.pmod(F.xxhash64("row"), "parties"))
+    hosts = tasks.join(parties, "pivot").withColumn("party", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parties") - 1)))
+    more = links(visits.select("pivot", "row", meeting).union(hosts.select("pivot", "row", meeting)).distinct())
     return found.select("row", "root").union(more.select("row", "root"))
 
 

@@ -37,12 +37,8 @@ def test_extra_columns_with_clashing_names_survive(texts):
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [0]
 
 
-def test_near_duplicate_groups_match_brute_force(texts):
-    rng, values = random.Random(3), [None, "", "one", "One", "one two"]
-    for group in range(6):
-        base = _words(60 if group else 400, group)
-        for copy in range(12):
-            values.append(" ".join(w if rng.random() > copy / 100 else "zz%d" % rng.randint(0, 99) for w in base))
+def _groups(values: list[str | None]) -> dict[int, tuple[int, int]]:
+    """Number of two-word shingles and smallest linked document, found by comparing every pair."""
     sets = []
     for v in values:
         w = (v or "").lower().split()
@@ -55,8 +51,28 @@ def test_near_duplicate_groups_match_brute_force(texts):
                     root[i] = root[j] = min(root[i], root[j])
         if all(root[r] == r for r in root):
             break
+    return {i: (len(s), root[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicate_groups_match_brute_force(texts):
+    rng, values = random.Random(3), [None, "", "one", "One", "one two"]
+    for group in range(6):
+        base = _words(60 if group else 400, group)
+        for copy in range(12):
+            values.append(" ".join(w if rng.random() > copy / 100 else "zz%d" % rng.randint(0, 99) for w in base))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dup.near_duplicates(texts(values), words=2).collect()}
+    assert got == _groups(values)
+
+
+def test_unlike_texts_of_one_list_meet_in_small_parties(texts, monkeypatch):
+    # Any two texts share 77% of their shingles, too few for a link; every 20th shares more.
+    monkeypatch.setattr(near_dup, "BLOCK_ROWS", 4)
+    base, values = _words(80, 5), []
+    for i in range(60):
+        at = i % 20 * 4
+        values.append(" ".join(base[:at] + [f"own{i % 20}{c}" for c in "abcd"] + base[at + 4:] + ["end"] * (i // 20)))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dup.near_duplicates(texts(values), words=2).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert got == _groups(values) and len({c for _, c in got.values()}) == 20
 
 
 def test_groups_larger_than_a_block_stay_whole(texts, monkeypatch):
