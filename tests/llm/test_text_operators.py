@@ -43,14 +43,13 @@ def _groups(values: list[str | None]) -> dict[int, tuple[int, int]]:
     for v in values:
         w = (v or "").lower().split()
         sets.append({tuple(w[i:i + 2]) for i in range(max(1, len(w) - 1))} if w else set())
-    root = list(range(len(values)))
-    for _ in root:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
-        if all(root[r] == r for r in root):
-            break
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    root, before = list(range(len(values))), None
+    while root != before:
+        before = list(root)
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     return {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
@@ -65,14 +64,14 @@ def test_near_duplicate_groups_match_brute_force(texts):
 
 
 def test_unlike_texts_of_one_list_meet_in_small_parties(texts, monkeypatch):
-    # Any two texts share 77% of their shingles, too few for a link; every 20th shares more.
+    # Any two texts share up to 78% of their shingles, too few for a link; every 16th shares more.
     monkeypatch.setattr(near_dup, "BLOCK_ROWS", 4)
     base, values = _words(80, 5), []
-    for i in range(60):
-        at = i % 20 * 4
-        values.append(" ".join(base[:at] + [f"own{i % 20}{c}" for c in "abcd"] + base[at + 4:] + ["end"] * (i // 20)))
+    for i in range(48):
+        at = i % 16 * 5
+        values.append(" ".join(base[:at] + [f"own{i % 16}{c}" for c in "abcde"] + base[at + 5:] + ["end"] * (i // 16)))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dup.near_duplicates(texts(values), words=2).collect()}
-    assert got == _groups(values) and len({c for _, c in got.values()}) == 20
+    assert got == _groups(values) and len({c for _, c in got.values()}) == 16
 
 
 def test_groups_larger_than_a_block_stay_whole(texts, monkeypatch):
