@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 CELL_ROWS = 8192
 QUERY_ROWS = 32768
-PROJECTIONS = 96
+PROJECTIONS = 64
 # Share of the projections in which a candidate must collide with the query.
 COLLISIONS = 0.7
 # Windows widen until this share of a cell, and at least so many vectors, are candidates; smaller cells are
@@ -29,6 +29,16 @@ VERIFIED, LEAST = 0.15, 1000
 RADIUS, GROWTH, STEPS = 1.0, 1.12, 30
 
 
+def directions(parts: int, count: int, seed: int) -> np.ndarray:
+    """Random projections as columns, as long as normal ones and at right angles in groups of ``parts``.
+
+    Projections at right angles repeat nothing of each other, so fewer of them tell near from far.
+    """
+    rng = np.random.default_rng(seed)
+    turned = [np.linalg.qr(rng.standard_normal((parts, parts)))[0] for _ in range(-(-count // parts))]
+    return np.concatenate(turned, axis=1)[:, :count] * np.sqrt(parts)
+
+
 class CollisionIndex:
     """Sorted projections of the vectors of one cell."""
 
@@ -40,7 +50,7 @@ class CollisionIndex:
             self.length = 1.0
         unit = self.vectors / self.length
         rest = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", unit, unit)))
-        self.planes = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
+        self.planes = directions(vectors.shape[1] + 1, projections, seed)
         values = np.column_stack([unit, rest]) @ self.planes
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.sorted = np.sort(values, axis=0).T.copy()
