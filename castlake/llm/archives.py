@@ -200,7 +200,7 @@ def convert_arcs(volumes: DataFrame, path: str, smallest: int = 0) -> None:
     and their records stored, so that ids and digests belong together however
     often a task runs.  Only ids and digests are grouped.
     """
-    records = stored(arc_records(volumes), "arc-records")
+    records = stored(arc_records(volumes), "arc-records", compression="zstd")
     index = records.where("kind <> 'warcinfo'").where(F.col("payload_bytes") >= smallest)
     place = F.struct(F.col("key").isNull().alias("last"), "key", "record_id")
     firsts = index.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
