@@ -45,3 +45,12 @@ def test_one_user_with_very_many_episodes_keeps_every_pair(spark):
     expected = {(f"e{a:04d}", f"e{b:04d}"): 1 for a in range(many) for b in range(a + 1, many)}
     expected["e0001", "e0700"] = 2
     assert found == expected
+
+
+def test_pairs_of_many_episodes_are_counted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(gold, "LIST_EPISODES", 4)
+    rows = [(f"u{u}", f"e{i:03d}") for u in range(3) for i in range(200)]
+    pairs = gold.episode_pairs(spark.createDataFrame(rows, "user_id_hash string, video_id string"))
+    parts = pairs.groupBy(F.spark_partition_id().alias("part"), "shared_users").count().collect()
+    assert sum(r["count"] for r in parts) == 200 * 199 // 2 and {r.shared_users for r in parts} == {3}
+    assert max(r["count"] for r in parts) < 1500
