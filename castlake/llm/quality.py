@@ -2,13 +2,17 @@
 
 A good document should score above a bad one.  The model is a weight vector
 ``w`` over text features; the chance that document *a* is preferred to *b* is
-``sigmoid(w . (x_a - x_b))``.  Fitting minimises the logistic loss of sampled
-(good, bad) pairs.  The raw scores are then placed on a 0-1 scale on which a
-fixed cut separates the share of documents that the labels call bad.
+``sigmoid(w . (x_a - x_b))``.  Fitting minimises the logistic loss over all
+(good, bad) pairs of labelled documents.  Documents of nearly equal score stand
+in nearly the same relation to all others, so each pass adds them up by steps of
+the score, and the pairs of steps stand for the pairs of documents.  The raw
+scores are then placed on a 0-1 scale on which a fixed cut separates the share
+of documents that the labels call bad.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from castlake.llm.scan import slices, text_bytes, words_by_row
+from castlake.sources.workspace import ensure_checkpoint_dir
 
 CUT = 0.7
+STEP, STEPS = 0.1, 256  # width of a score step, and steps on each side of 0
+PARTS = 1000  # parts of a range in which scores are counted
 
 # Byte classes counted per text: 0 other, 1 lower case, 2 upper case, 3 digit, 4 space, 5 line feed,
 # 6 sentence marks, 7 non-ASCII, 8 separators, 9 exclamation and question marks, 10 symbols.
@@ -81,56 +88,113 @@ class QualityModel:
         return 1 / (1 + np.exp(-x))
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, pairs: int = 40_000, ridge: float = 1e-3,
-              seed: int = 17) -> QualityModel:
-    """Fit on ``pairs`` random (good, bad) pairs by Newton steps on the logistic loss.
+def _by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of ``values`` (one row each) for every distinct key."""
+    if not len(keys):
+        return keys, values
+    order = np.argsort(keys, kind="stable")
+    found, first = np.unique(keys[order], return_index=True)
+    return found, np.add.reduceat(values[order], first)
+
+
+def _moments(x: np.ndarray, good: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number, sum and sum of products of the features, by label and step of the score."""
+    steps = np.clip(np.rint(x @ w / STEP), -STEPS, STEPS - 1).astype(int) + STEPS
+    products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+    return _by_key(2 * steps + good, np.column_stack([np.ones(len(x)), x, products]))
+
+
+def _fit(total: Callable, ridge: float = 1e-3) -> QualityModel:
+    """Fit by Newton steps; ``total(part)`` adds up by key what ``part(features, labels)`` gives for all rows.
 
     With only one kind of label there are no pairs: every text then gets the
     same score, on the side that the labels name.
     """
-    every = np.vstack([good, bad])
     width = len(FEATURES)
-    if not len(good) or not len(bad):
-        side = 1.0 if len(good) or not len(bad) else -1.0
+    split = lambda v: (v[:, 0], v[:, 1:width + 1], v[:, width + 1:].reshape(-1, width, width))
+    kinds, sums = total(lambda x, good: _moments(x, good, np.zeros(width)))
+    if len(kinds) < 2:
+        side = 1.0 if not len(kinds) or kinds[0] % 2 else -1.0
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), -side, 1.0)
-    centre, scale = every.mean(axis=0), every.std(axis=0)
-    scale[scale < 1e-9] = 1.0
+    n, x, xx = split(sums)
+    rows, bad = int(n.sum()), int(n[kinds % 2 == 0].sum())
+    centre = x.sum(axis=0) / rows
+    scale = np.sqrt(np.maximum(np.diagonal(xx.sum(axis=0)) / rows - centre ** 2, 0))
+    scale[scale < 1e-6] = 1.0
     fitted = lambda x: np.clip((x - centre) / scale, -8, 8)
-    rng = np.random.default_rng(seed)
-    diff = fitted(good)[rng.integers(len(good), size=pairs)] - fitted(bad)[rng.integers(len(bad), size=pairs)]
     w = np.zeros(width)
-    for _ in range(30):
-        p = 1 / (1 + np.exp(np.clip(diff @ w, -500, 500)))
-        gradient = diff.T @ p / pairs - ridge * w
-        hessian = (diff * (p * (1 - p))[:, None]).T @ diff / pairs + ridge * np.eye(width)
+    for _ in range(20):
+        keys, sums = total(lambda x, good, w=w: _moments(fitted(x), good, w))
+        (n, x, xx), (m, y, yy) = split(sums[keys % 2 == 1]), split(sums[keys % 2 == 0])
+        p = 1 / (1 + np.exp(np.clip((x @ w / n)[:, None] - (y @ w / m)[None, :], -500, 500)))
+        q, pairs = p * (1 - p), n.sum() * m.sum()
+        gradient = ((p @ m) @ x - (n @ p) @ y) / pairs - ridge * w
+        cross = x.T @ q @ y
+        hessian = (np.tensordot(q @ m, xx, 1) + np.tensordot(n @ q, yy, 1) - cross - cross.T) / pairs + ridge * np.eye(width)
         step = np.linalg.solve(hessian, gradient)
-        w += step / max(1.0, np.linalg.norm(step) / 5)
-        if np.linalg.norm(step) < 1e-6:
+        w = w + step / max(1.0, np.linalg.norm(step) / 5)
+        if np.linalg.norm(step) < 1e-3:
             break
-    ranked = np.sort(fitted(every) @ w)
-    cut = min(max(len(bad), 1), len(ranked) - 1)  # the quantile that the labels call bad
-    threshold = (ranked[cut - 1] + ranked[cut]) / 2
-    spread = np.std(ranked) or 1.0
-    return QualityModel(centre, scale, w, float(threshold), float(2.0 / spread))
+    w = np.round(w, 9)  # sums in another order give the same model
+    cut = min(bad, rows - 1)  # the quantile that the labels call bad
+    threshold = np.mean(_ranked(total, lambda x: fitted(x) @ w, (cut, cut + 1), 8 * np.abs(w).sum() + 1))
+    _, sums = total(lambda x, good: (np.zeros(1, int), np.array([[(z := fitted(x) @ w).sum(), z @ z]])))
+    spread = np.sqrt(max(sums[0, 1] / rows - (sums[0, 0] / rows) ** 2, 0))
+    return QualityModel(centre, scale, w, float(threshold), float(2.0 / (spread if spread > 1e-9 else 1.0)))
+
+
+def _ranked(total: Callable, score: Callable, ranks: tuple[int, ...], limit: float) -> list[float]:
+    """The scores at ``ranks`` (from 1) of all rows, found by counting in ever smaller ranges."""
+    low, size, before = [-limit] * len(ranks), 2 * limit, [0] * len(ranks)
+    for _ in range(4):
+        size /= PARTS
+
+        def part(x, good, low=tuple(low), size=size):
+            places = [np.floor((score(x) - start) / size) for start in low]
+            keys = np.concatenate([i * PARTS + z[(z >= 0) & (z < PARTS)] for i, z in enumerate(places)]).astype(int)
+            return _by_key(keys, np.ones((len(keys), 1)))
+
+        keys, counts = total(part)
+        for i, rank in enumerate(ranks):
+            mine = keys // PARTS == i
+            reached = before[i] + np.cumsum(counts[mine, 0])
+            at = min(int(np.searchsorted(reached, rank)), len(reached) - 1)
+            before[i] = int(reached[at - 1]) if at else before[i]
+            low[i] += size * int(keys[mine][at] % PARTS)
+    return [start + size / 2 for start in low]
+
+
+def fit_pairs(good: np.ndarray, bad: np.ndarray) -> QualityModel:
+    """Fit on all pairs of a good and a bad row of features."""
+    x, labels = np.vstack([good, bad]), np.repeat([1, 0], [len(good), len(bad)])
+    return _fit(lambda part: part(x, labels))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-                rows: int = 20_000) -> QualityModel:
-    """Fit a model on the texts of at most ``rows`` labels, chosen by hash of the key.
+def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                label: str = "quality") -> QualityModel:
+    """Fit a model on the texts of all labels.
 
     Labels other than 0 and 1 are ignored; a null text counts as empty.
     """
-    chosen = (
-        labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
-        .where(F.col("label").isin(0, 1) & F.col("key").isNotNull())
-        .orderBy(F.xxhash64("key"), "key", "label").limit(rows)
-    )
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "key").select("label", _features_udf()("text").alias("features")).collect()
-    x = np.array([r["features"] for r in sample], float).reshape(-1, len(FEATURES))
-    y = np.array([r["label"] for r in sample], int)
-    x, y = x[order := np.lexsort((*x.T, y))], y[order]  # the same rows in the same order on every run
-    return fit_pairs(x[y == 1], x[y == 0])
+    marks = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    # Only features meet the labels: texts are read in place and not shuffled.
+    features = docs.select(F.col(key).alias("key"), _features_udf()(F.col(text)).alias("features"))
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = features.join(marks, "key").select("label", "features").checkpoint()
+
+    def total(part: Callable) -> tuple[np.ndarray, np.ndarray]:
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = [part(np.array(b["features"].flatten()).reshape(-1, len(FEATURES)), np.array(b["label"])) for b in batches if len(b)]
+            if found:
+                keys, values = _by_key(*(np.concatenate(v) for v in zip(*found)))
+                yield pa.record_batch({"key": pa.array(keys, pa.int64()), "sums": pa.array(list(values), pa.list_(pa.float64()))})
+
+        added = rows.mapInArrow(sums, "key long, sums array<double>").select("key", F.posexplode("sums").alias("place", "value"))
+        found = added.groupBy("key", "place").agg(F.sum("value").alias("value")).toArrow().sort_by([("key", "ascending"), ("place", "ascending")])
+        keys = np.unique(found["key"].to_numpy())
+        return keys, found["value"].to_numpy().reshape(len(keys), -1) if len(keys) else np.zeros((0, 1))
+
+    return _fit(total)
 
 
 def _features_udf():

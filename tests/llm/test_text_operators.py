@@ -8,7 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from castlake.llm import decontaminate, jobs, line_dedup, mixing, near_dup, substrings
+from castlake.llm import decontaminate, jobs, line_dedup, mixing, near_dup, quality, substrings
 from castlake.llm.components import components
 
 
@@ -219,3 +219,13 @@ def test_frequent_windows_are_cut_like_others(texts, monkeypatch):
     monkeypatch.setattr(line_dedup, "HOT", 1)  # no window is frequent enough
     assert [tuple(r) for r in line_dedup.drop_repeated_lines(texts(values)).orderBy("doc_id").collect()] == usual
     assert [r[1] for r in usual if r[1]] == ["a\nb\nc", *values[50:52]]
+
+
+def test_quality_is_learnt_from_every_label(spark):
+    only = spark.range(25_000).orderBy(F.xxhash64("id").desc()).first().id  # the one bad text, with the last key by hash
+    texts = {1: "Calm words in a plain sentence.", 0: "$$$ ### @@@ !!! ###"}
+    rows = [(i, texts[i != only], int(i != only)) for i in range(25_000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int").repartition(8)
+    model = quality.fit_quality(table.select("doc_id", "text"), table.select("doc_id", "quality"))
+    scores = {r.text: r.score for r in table.select("text", quality.quality_score(model, F.col("text")).alias("score")).distinct().collect()}
+    assert scores[texts[1]] >= quality.CUT > scores[texts[0]]
