@@ -11,9 +11,11 @@ column in table order, nulls last, so the result never depends on task order.
 Dedup runs on the delivered rows with the cleaned key as partition
 expressions; cleaning is applied to the surviving rows only.
 
-Dedup is ``row_number() == 1`` over the key: Spark plans it with a partial
-group limit before the shuffle, so a key delivered many times (even a third of
-the feed) is reduced map-side to one row per task before it is exchanged.
+Dedup is ``row_number() == 1`` over the key.  Rows are dealt by key to tasks of
+about ``TASK_ROWS`` rows and sorted there, so a task's sort stays the same size
+however large the feed is.  Keys delivered very often (even a third of the feed)
+go another way: Spark first reduces them to one row per task and then exchanges
+those.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ from pyspark.sql import functions as F
 from castlake.operators.expectations import Rule, apply_rules
 
 MAX_WATCH_MS = 86_400_000  # one day: the cap applied to a single play's watch time
+TASK_ROWS = 250_000  # delivered rows that one task sorts
+MANY_COPIES = 10_000  # a key with more delivered rows than this is reduced before the exchange
+KEY_GROUPS = 2**20  # keys are counted in so many groups, which bounds the memory that counting takes
 
 PLAYBACK_DELIVERED = [
     "timestamp", "show_id", "video_id", "user_id_hash", "provider", "views",
@@ -141,6 +146,11 @@ def latest_order(delivered: list[str]) -> list[Column]:
     return order + [F.col(c).desc_nulls_last() for c in delivered]
 
 
+def key_hash(key: list[Column]) -> Column:
+    """One number for a key; nulls are hashed as values of their own."""
+    return F.xxhash64(*key, *(part.isNull() for part in key))
+
+
 def latest_wins(delivered_rows: DataFrame, key: list[Column], delivered: list[str]) -> DataFrame:
     """One delivered row per ``key`` (nulls group together): the latest one.
 
@@ -148,7 +158,16 @@ def latest_wins(delivered_rows: DataFrame, key: list[Column], delivered: list[st
     column once and only the surviving rows are cleaned.
     """
     w = Window.partitionBy(*key).orderBy(*latest_order(delivered))
-    return delivered_rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    first = lambda rows: rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    total = delivered_rows.count()
+    if total <= MANY_COPIES:
+        return first(delivered_rows)
+    group = F.pmod(key_hash(key), F.lit(KEY_GROUPS))
+    many = max(MANY_COPIES, 16 * total // KEY_GROUPS)  # well above the average, so few groups are frequent
+    frequent = F.broadcast(delivered_rows.groupBy(group.alias("_group")).count().where(F.col("count") > many).select("_group"))
+    rows = lambda how: delivered_rows.join(frequent, group == F.col("_group"), how)
+    tasks = max(delivered_rows.sparkSession.sparkContext.defaultParallelism, total // TASK_ROWS + 1)
+    return first(rows("left_anti").repartition(tasks, *key)).unionByName(first(rows("left_semi")))
 
 
 def playback_winners(bronze: DataFrame) -> DataFrame:

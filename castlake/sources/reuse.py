@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from castlake.sources.sinks import write_table
 from castlake.sources.workspace import path_exists, run_dir
 
-_WRITTEN: dict[tuple, str] = {}  # what this process has written, by session, table and state of the feed
+_WRITTEN: dict[tuple, tuple[str, StructType]] = {}  # what this process has written, by session, table and state of the feed
 
 
 def _state(spark: SparkSession, path: str) -> tuple[int, int, int]:
@@ -27,9 +28,9 @@ def built_once(spark: SparkSession, feed_path: str, name: str, build: Callable[[
     have changed, in another session, or if the table has been removed.
     """
     key = (spark.sparkContext.applicationId, name, feed_path, *_state(spark, feed_path))
-    table = build()
-    if key not in _WRITTEN or not path_exists(spark, _WRITTEN[key]):
-        path = f"{run_dir(spark, 'silver')}/{name}"
+    if key not in _WRITTEN or not path_exists(spark, _WRITTEN[key][0]):
+        table, path = build(), f"{run_dir(spark, 'silver')}/{name}"
         write_table(table, path)
-        _WRITTEN[key] = path
-    return spark.read.schema(table.schema).parquet(_WRITTEN[key])
+        _WRITTEN[key] = path, table.schema
+    path, schema = _WRITTEN[key]
+    return spark.read.schema(schema).parquet(path)

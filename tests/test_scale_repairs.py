@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from castlake.functions.ordering import with_position
 from castlake.functions.text import parse_string_array
-from castlake.operators import gold
+from castlake.operators import gold, silver
 from castlake.plans import pipeline
 
 
@@ -54,3 +55,15 @@ def test_pairs_of_many_episodes_are_counted_in_small_parts(spark, monkeypatch):
     parts = pairs.groupBy(F.spark_partition_id().alias("part"), "shared_users").count().collect()
     assert sum(r["count"] for r in parts) == 200 * 199 // 2 and {r.shared_users for r in parts} == {3}
     assert max(r["count"] for r in parts) < 1500
+
+
+def test_latest_wins_sorts_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(silver, "TASK_ROWS", 500, raising=False)
+    monkeypatch.setattr(silver, "MANY_COPIES", 1000, raising=False)
+    # Made-up deliveries: 10,000 keys that come twice, and one key that comes 5,000 times.
+    rows = spark.range(25_000).select(
+        F.when(F.col("id") < 20_000, F.col("id") % 10_000).alias("key"), F.col("id").alias("_ingested_at"), F.lit("f").alias("_source_file"))
+    kept = silver.latest_wins(rows, [F.col("key")], ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.key: r._ingested_at for r in kept} == {k: k + 10_000 for k in range(10_000)} | {None: 24_999}
+    assert len(kept) == 10_001
+    assert max(Counter(r.task for r in kept).values()) < 500
