@@ -38,7 +38,7 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame | None:
 def merge_batch(batch: DataFrame, candidates_path: str, staging_root: str) -> None:
     """Merge one batch of bronze playback rows into the candidates table."""
     spark = batch.sparkSession
-    fresh = silver.playback_winners(batch).withColumn(_CANDIDATE_DATE, F.to_date("timestamp"))
+    fresh = batch.withColumn(_CANDIDATE_DATE, F.to_date("timestamp"))
     stored = _stored(spark, candidates_path, fresh.schema)
     if stored is not None:
         # The dates a batch touches are few (bounded by the days of history),
@@ -49,9 +49,9 @@ def merge_batch(batch: DataFrame, candidates_path: str, staging_root: str) -> No
         if len(known) < len(dates):
             wanted = wanted | F.col(_CANDIDATE_DATE).isNull()
         previous = stored.filter(wanted).select(*fresh.columns)
-        merged = silver.playback_winners(fresh.unionByName(previous))
-    else:
-        merged = fresh
+        fresh = fresh.unionByName(previous)
+    # Batch and stored rows compete once; a date's winners are then put together, so that it gets few files.
+    merged = silver.playback_winners(fresh).hint("rebalance", _CANDIDATE_DATE)
     staged = f"{staging_root}/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").partitionBy(_CANDIDATE_DATE).parquet(staged)
     (
