@@ -49,14 +49,12 @@ FEEDS = {f.name: f for f in (
 def signed_changes(batch: DataFrame, tables: TableSet, feed: Feed) -> DataFrame:
     """The delivered rows that ``batch`` makes win (``sign`` 1) and those they beat (-1)."""
     fresh = silver.latest_wins(batch, feed.key(), feed.delivered)
-    days = [part_name(r[0]) for r in fresh.select(F.to_date("timestamp")).distinct().collect()]  # as many as history has days
+    days = [part_name(r[0]) for r in batch.select(F.to_date("timestamp")).distinct().collect()]  # as many as history has days
     version = tables.current()
     if feed.table not in version.tables:
         return fresh.withColumn("sign", F.lit(1))
-    # Nulls count in keys, so they are hashed as values of their own.
-    parts = feed.key()
-    key = F.xxhash64(*parts, *(p.isNull() for p in parts)).alias("_key")
-    known = tables.read(feed.table, days, version).join(fresh.select(key).distinct(), key == F.col("_key"), "left_semi")
+    key = silver.key_hash(feed.key())
+    known = tables.read(feed.table, days, version).join(batch.select(key.alias("_key")).distinct(), key == F.col("_key"), "left_semi")
     rows = fresh.withColumn("_fresh", F.lit(True)).unionByName(known.withColumn("_fresh", F.lit(False)))
     order = Window.partitionBy(*feed.key()).orderBy(*silver.latest_order(feed.delivered), F.col("_fresh"))
     ranked = rows.withColumns({"_place": F.row_number().over(order), "_beaten": F.lag("_fresh", 1, False).over(order)})
