@@ -25,7 +25,10 @@ FOLDERS = 24  # a day kept in more folders than this is written anew
 
 @dataclass(frozen=True)
 class Feed:
-    """How one feed tells events apart, which rows win, and which count."""
+    """How one feed tells events apart, which rows win, and which count.
+
+    Only the ``delivered`` columns are kept; they also decide between rows of one file.
+    """
 
     name: str
     key: Callable[[], list[Column]]
@@ -48,6 +51,7 @@ FEEDS = {f.name: f for f in (
 
 def signed_changes(batch: DataFrame, tables: TableSet, feed: Feed) -> DataFrame:
     """The delivered rows that ``batch`` makes win (``sign`` 1) and those they beat (-1)."""
+    batch = batch.select(*feed.delivered, "_ingested_at", "_source_file")
     fresh = silver.latest_wins(batch, feed.key(), feed.delivered)
     days = [part_name(r[0]) for r in batch.select(F.to_date("timestamp")).distinct().collect()]  # as many as history has days
     version = tables.current()

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from castlake.operators import gold
+from castlake.operators import gold, silver
 from castlake.sources.tableset import Change, TableSet, part_name
 from castlake.streaming.corrections import FEEDS, Feed, counted, follow
 
 OVERVIEW, OVERLAP, LISTENERS, PLAYS = "daily_overview", "episode_overlap", "episode_listeners", "user_episode_plays"
 
 
+# Who played what depends on these columns only: rows that agree up to the views pass or fail the drop rules alike.
+PLAYED = replace(
+    FEEDS["playback_events"],
+    delivered=silver.PLAYBACK_DELIVERED[:silver.PLAYBACK_DELIVERED.index("views") + 1],
+    clean=lambda df: df.withColumns({name: F.trim(name) for name in ("show_id", "video_id", "user_id_hash")}),
+    rules=[rule for rule in silver.PLAYBACK_RULES if rule.action == "drop"],
+)
+
+
 def _is(kind: str) -> Column:
     return (F.col("event_type") == kind).cast("int")
 
@@ -50,43 +61,32 @@ def keep_overview_current(spark: SparkSession, landing_root: str, tables: TableS
     return tables.read(OVERVIEW).select("day", *_FIGURES)
 
 
-def _moved_pairs(members: DataFrame) -> DataFrame:
-    """How the shared users of episode pairs change.
+def overlap_changes(changes: DataFrame, feed: Feed, tables: TableSet) -> dict[str, Change]:
+    """New overlap and listener counts; only users whose episodes ``changes`` touch are compared.
 
-    ``members``: user, episode, and whether the user had (``was``) and has
-    (``now``) it.  Only episodes that come or go are paired, with those that stay
-    and with each other.
+    Stored and new plays are dealt out by user once, and all later steps up to the pair lists stay there.
     """
-    moved = members.where("was <> now").select("user_id_hash", F.col("video_id").alias("one"), F.col("now").alias("comes"))
-    other = members.select("user_id_hash", F.col("video_id").alias("other"), "was", "now")
-    stays, alike = F.col("was") & F.col("now"), (F.col("was") != F.col("now")) & (F.col("now") == F.col("comes"))
-    pairs = moved.join(other, "user_id_hash").where((stays | (alike & (F.col("one") < F.col("other")))) & (F.col("one") != F.col("other")))
-    return pairs.groupBy(F.least("one", "other").alias("episode_a"), F.greatest("one", "other").alias("episode_b")).agg(
-        F.sum(F.when(F.col("comes"), 1).otherwise(-1)).alias("shared_users"))
-
-
-def overlap_changes(changes: DataFrame, feed: Feed, tables: TableSet) -> dict[str, Change]:
-    """New overlap and listener counts; only users whose episodes ``changes`` touch are compared."""
     spark, version = changes.sparkSession, tables.current()
     stored = lambda name, schema: tables.read(name, version=version) if name in version.tables else spark.createDataFrame([], schema)
     pair = ["user_id_hash", "video_id"]
-    plays = counted(changes, feed).groupBy(*pair).agg(F.sum("sign").alias("plays")).where("plays <> 0").persist()
-    known = stored(PLAYS, plays.schema).join(plays.select("user_id_hash").distinct(), "user_id_hash", "left_semi")
-    members = known.withColumn("before", F.col("plays")).unionByName(plays.withColumn("before", F.lit(0).cast("bigint"))).groupBy(
-        *pair).agg((F.sum("before") > 0).alias("was"), (F.sum("plays") > 0).alias("now")).where("was or now").persist()
+    known = stored(PLAYS, "user_id_hash string, video_id string, plays long").select(*pair, F.col("plays").alias("before"), "plays")
+    added = counted(changes, feed).select(*pair, F.lit(0).cast("bigint").alias("before"), F.col("sign").cast("bigint").alias("plays"))
+    histories = known.union(added).repartition("user_id_hash").groupBy(*pair).agg(F.sum("before").alias("before"), F.sum("plays").alias("plays"))
+    touched = F.max(F.col("before") != F.col("plays")).over(Window.partitionBy("user_id_hash"))
+    histories = histories.withColumn("touched", touched).where("touched").persist()
+    plays = histories.where("before <> plays").select(*pair, (F.col("plays") - F.col("before")).alias("plays"))
+    members = histories.select(*pair, (F.col("before") > 0).alias("was"), (F.col("plays") > 0).alias("now")).where("was or now")
     gained = members.where("was <> now").groupBy("video_id").agg(F.sum(F.when(F.col("now"), 1).otherwise(-1)).alias("users"))
     listeners = stored(LISTENERS, gained.schema).unionByName(gained).groupBy("video_id").agg(F.sum("users").alias("users")).where("users > 0")
-    both = ["episode_a", "episode_b", "shared_users"]
-    shared = stored(OVERLAP, "episode_a string, episode_b string, shared_users long").select(*both).unionByName(
-        _moved_pairs(members).select(*both)).groupBy("episode_a", "episode_b").agg(F.sum("shared_users").alias("shared_users"))
-    overlap = shared.where("shared_users > 0").join(
-        listeners.select(F.col("video_id").alias("episode_a"), F.col("users").alias("users_in_a")), "episode_a").select(
-        *both, "users_in_a", gold.percent(F.col("shared_users"), F.col("users_in_a")).alias("overlap_percent"))
+    audience = F.broadcast(listeners.select(F.col("video_id").alias("episode_a"), F.col("users").alias("users_in_a")))
+    earlier = stored(OVERLAP, "episode_a string, episode_b string, shared_users long").select("episode_a", "episode_b", "shared_users")
+    overlap = gold.pair_changes(members, earlier).join(audience, "episode_a").select(
+        "episode_a", "episode_b", "shared_users", "users_in_a",
+        gold.percent(F.col("shared_users"), F.col("users_in_a")).alias("overlap_percent"))
     return {PLAYS: Change(plays, append=True), LISTENERS: Change(listeners), OVERLAP: Change(overlap)}
 
 
 def keep_overlap_current(spark: SparkSession, landing_root: str, tables: TableSet, files_per_batch: int = 64) -> DataFrame:
     """Take newly landed plays into the overlap of all episode pairs, and return it."""
-    feed = FEEDS["playback_events"]
-    follow(spark, landing_root, feed, tables, "overlap", lambda changes: overlap_changes(changes, feed, tables), files_per_batch)
+    follow(spark, landing_root, PLAYED, tables, "overlap", lambda changes: overlap_changes(changes, PLAYED, tables), files_per_batch)
     return tables.read(OVERLAP)
